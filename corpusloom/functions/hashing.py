@@ -11,9 +11,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType
+from pyspark.sql import DataFrame
 
 _C1 = np.uint32(0xCC9E2D51)
 _C2 = np.uint32(0x1B873593)
@@ -69,17 +67,27 @@ def term_bucket(values: list[str], num_features: int) -> np.ndarray:
     return np.mod(hashed, num_features).astype(np.int32)
 
 
-def hash_buckets(tokens: Column, num_features: int) -> Column:
-    """``array<int>``: the hash bucket of every token, in order."""
+def hashed_counts(docs: DataFrame, key: str, tokens: str, num_features: int) -> DataFrame:
+    """``(key, bucket, tf)``: each document's tokens counted by hash bucket.
 
-    @F.pandas_udf(ArrayType(IntegerType()))
-    def _buckets(arrays: pd.Series) -> pd.Series:
-        if arrays.empty:
-            return pd.Series([], dtype=object, index=arrays.index)
-        sizes = arrays.map(len).to_numpy()
-        flat = [t for arr in arrays for t in arr]
-        buckets = term_bucket(flat, num_features)
-        bounds = np.cumsum(sizes)[:-1]
-        return pd.Series([list(part) for part in np.split(buckets, bounds)], index=arrays.index)
+    Runs as ``mapInPandas`` over Arrow batches of ``(key, tokens)``; each
+    batch is hashed in one vectorised pass and counted with NumPy.
+    """
+    key_type = docs.schema[key].dataType.simpleString()
 
-    return _buckets(tokens)
+    def _batches(frames):
+        for frame in frames:
+            arrays = frame[tokens]
+            sizes = arrays.map(len).to_numpy()
+            flat = [t for arr in arrays for t in arr]
+            owners = np.repeat(frame[key].to_numpy(), sizes)
+            buckets = term_bucket(flat, num_features)
+            if buckets.size == 0:
+                continue
+            pairs = pd.DataFrame({key: owners, "bucket": buckets})
+            counted = pairs.groupby([key, "bucket"], sort=False).size().reset_index(name="tf")
+            yield counted.astype({"bucket": "int32", "tf": "int64"})
+
+    return docs.select(key, tokens).mapInPandas(
+        _batches, f"{key} {key_type}, bucket int, tf bigint"
+    )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from corpusloom.config import CATEGORIES
 from corpusloom.functions import text as T
-from corpusloom.functions.hashing import hash_buckets
+from corpusloom.functions.hashing import hashed_counts
 from corpusloom.functions.lexicon import Lexicon
 from corpusloom.operators import terms as TM
 from corpusloom.operators import text as TX
@@ -318,9 +318,8 @@ SELECT p.doc_id AS note_id, v.term_id, p.tf FROM pairs p JOIN vocab v USING (ter
 def hashed_term_frequencies(spark: SparkSession, folder: str, num_features: int = 1 << 18) -> DataFrame:
     """``(note_id, bucket, tf)``: term counts by MurmurHash3 bucket."""
     docs = prepared(spark, folder, "case_notes")
-    buckets = docs.select("doc_id", hash_buckets(F.col("tokens"), num_features).alias("b"))
-    runs = T.inline_runs(T.with_run_lengths(buckets, "b", "runs"), ["doc_id"], "runs")
-    return runs.select(F.col("doc_id").alias("note_id"), F.col("term").alias("bucket"), "tf")
+    counts = hashed_counts(docs, "doc_id", "tokens", num_features)
+    return counts.select(F.col("doc_id").alias("note_id"), "bucket", "tf")
 
 
 def inverse_document_frequency(spark: SparkSession, folder: str) -> DataFrame:
