@@ -22,8 +22,8 @@ def reachable(
     the search. State is checkpointed every few rounds to keep plans short;
     one small action per round checks whether the frontier is empty.
     """
-    links = edges.select("src", "dst").distinct()
-    visited = starts.select("key", "node").distinct().withColumn("depth", F.lit(0))
+    links = edges.select("src", "dst").distinct().persist()
+    visited = starts.select("key", "node").distinct().withColumn("depth", F.lit(0)).checkpoint(eager=True)
     frontier = visited.select("key", "node")
     depth = 0
     while max_depth is None or depth < max_depth:

@@ -67,24 +67,44 @@ def valid_links(links: DataFrame, synsets: DataFrame) -> DataFrame:
     return links.select("child_id", "parent_id").join(known, "parent_id", "left_semi").distinct()
 
 
+def synset_closure(links: DataFrame, synsets: DataFrame, upward: bool = True) -> DataFrame:
+    """``(synset_id, other_id, depth)``: every synset reachable from each synset
+    (broader when ``upward``, else narrower) at its least hop count.
+
+    Computed once from the lexical database by breadth-first search; its size
+    depends on the lexicon, not on the corpus.
+    """
+    valid = valid_links(links, synsets)
+    src, dst = ("child_id", "parent_id") if upward else ("parent_id", "child_id")
+    edges = valid.select(F.col(src).alias("src"), F.col(dst).alias("dst"))
+    nodes = valid.select(F.col(src).alias("node")).distinct()
+    starts = nodes.select(F.col("node").alias("key"), "node")
+    found = reachable(starts, edges)
+    return found.select(F.col("key").alias("synset_id"), F.col("node").alias("other_id"), "depth")
+
+
+def _word_reach(words: DataFrame, senses: DataFrame, closure: DataFrame, max_depth: int | None) -> DataFrame:
+    """Least hop count from any of a word's synsets; its own synsets are not reported."""
+    own = senses_of(words, senses).select("word", "synset_id").distinct()
+    reach = own.join(closure, "synset_id").groupBy("word", "other_id").agg(F.min("depth").alias("depth"))
+    if max_depth is not None:
+        reach = reach.filter(F.col("depth") <= max_depth)
+    reach = reach.join(own.withColumnRenamed("synset_id", "other_id"), ["word", "other_id"], "left_anti")
+    return reach.select("word", F.col("other_id").alias("synset_id"), F.col("depth").cast("int"))
+
+
 def word_hypernyms(
     words: DataFrame, senses: DataFrame, links: DataFrame, synsets: DataFrame, max_depth: int | None = None
 ) -> DataFrame:
     """``(word, synset_id, depth)``: broader synsets at their least hop count."""
-    starts = senses_of(words, senses).select(F.col("word").alias("key"), F.col("synset_id").alias("node"))
-    edges = valid_links(links, synsets).select(F.col("child_id").alias("src"), F.col("parent_id").alias("dst"))
-    found = reachable(starts, edges, max_depth)
-    return found.select(F.col("key").alias("word"), F.col("node").alias("synset_id"), F.col("depth").cast("int"))
+    return _word_reach(words, senses, synset_closure(links, synsets, True), max_depth)
 
 
 def word_hyponyms(
     words: DataFrame, senses: DataFrame, links: DataFrame, synsets: DataFrame, max_depth: int | None = None
 ) -> DataFrame:
     """``(word, synset_id, depth)``: narrower synsets at their least hop count."""
-    starts = senses_of(words, senses).select(F.col("word").alias("key"), F.col("synset_id").alias("node"))
-    edges = valid_links(links, synsets).select(F.col("parent_id").alias("src"), F.col("child_id").alias("dst"))
-    found = reachable(starts, edges, max_depth)
-    return found.select(F.col("key").alias("word"), F.col("node").alias("synset_id"), F.col("depth").cast("int"))
+    return _word_reach(words, senses, synset_closure(links, synsets, False), max_depth)
 
 
 def ancestors(words: DataFrame, senses: DataFrame, links: DataFrame, synsets: DataFrame) -> DataFrame:
