@@ -26,6 +26,10 @@ TRAIN_SHARE = 60
 # lists are joined to the exploded tokens instead (see functions.lexicon).
 MAP_LOOKUP_LIMIT = 5000
 
+# Suffix rules are always applied in-row (longest match first); a rule list
+# is a short morphological table, and longer ones are rejected.
+SUFFIX_RULE_LIMIT = 1000
+
 
 def shared_dir(spark: SparkSession, *parts: str) -> str:
     """A path under the cluster's shared checkpoint folder.
