@@ -215,10 +215,12 @@ def recommend_top_k(
     )
 
 
-def rmse(model: ALSModel, held_out: DataFrame) -> tuple[float, float]:
-    """Root mean squared error of the model and of the global training mean."""
+def rmse(model: ALSModel, train: DataFrame, held_out: DataFrame) -> tuple[float, float]:
+    """Root mean squared error on held-out ratings of the model and of the
+    global mean of the training ratings (rows the model cannot score are
+    left out of both)."""
     pred = model.transform(als_input(held_out)).filter(~F.isnan("prediction"))
-    mean = held_out.agg(F.avg("rating")).collect()[0][0]
+    mean = train.agg(F.avg("rating")).collect()[0][0]
     row = pred.agg(
         F.sqrt(F.avg((F.col("prediction") - F.col("rating")) ** 2)).alias("m"),
         F.sqrt(F.avg((F.lit(mean) - F.col("rating")) ** 2)).alias("b"),
