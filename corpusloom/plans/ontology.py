@@ -139,3 +139,165 @@ def corpus_ontology_from(spark: SparkSession, folder: str, topics: DataFrame) ->
         term_individuals(spark, folder),
         O.topic_graph(topics),
     )
+
+
+# -- DuckDB statements of the exactly defined axiom sets ---------------------------------
+
+_CATS = ", ".join("'" + c + "'" for c in CATEGORIES)
+_NULLS = "NULL::VARCHAR[] AS members, NULL::VARCHAR AS lang"
+
+
+def _axiom_sql(kind: str, subject: str, prop: str, obj: str, source: str) -> str:
+    return (
+        f"SELECT '{kind}' AS kind, {subject}::VARCHAR AS subject, {prop}::VARCHAR AS property, "
+        f"{obj}::VARCHAR AS object, {_NULLS} FROM {source}"
+    )
+
+
+SCHEMA_AXIOMS_SQL = r"""
+SELECT DISTINCT CASE WHEN kind = 'ObjectSomeValuesFrom' THEN 'SubClassOf' ELSE kind END AS kind,
+       subject, property, object,
+       CASE WHEN kind = 'DisjointClasses' THEN list_sort(list_distinct(members)) ELSE members END AS members,
+       lang
+FROM ontology_specs
+"""
+
+_CATEGORIES_CTE = (
+    "cats AS (SELECT DISTINCT category FROM (SELECT split_part(path, '/', len(string_split(path, '/')) - 1)"
+    f" AS category FROM case_notes) WHERE category IN ({_CATS}))"
+)
+
+CATEGORY_TAXONOMY_SQL = (
+    "WITH "
+    + _CATEGORIES_CTE
+    + "\n"
+    + "\nUNION\n".join(
+        [
+            _axiom_sql("SubClassOf", "category || '_Description'", "NULL", "'Description'", "cats"),
+            _axiom_sql("ObjectPropertyAssertion", "category", "'hasDescription'", "category || '_Description'", "cats"),
+            _axiom_sql("ObjectPropertyDomain", "NULL", "'hasDescription'", "category", "cats"),
+            _axiom_sql("ObjectPropertyRange", "NULL", "'hasDescription'", "category || '_Description'", "cats"),
+        ]
+    )
+)
+
+
+def _term_individuals_sql() -> str:
+    from corpusloom.plans.text import _resolve_sql
+
+    return (
+        rf"""
+WITH notes AS (
+  SELECT note_id AS doc_id, split_part(path, '/', len(string_split(path, '/')) - 1) AS category,
+         regexp_extract_all(replace(regexp_replace(body, '[^A-Za-z \t\n\r\f\v:]', ' ', 'g'), ':', ''),
+                            '[^ \t\n\r\f\v]+') AS toks
+  FROM case_notes
+  WHERE ('0x' || substr(md5('11:' || note_id::VARCHAR), 1, 8))::BIGINT % 100 < 60),
+train AS (SELECT * FROM notes WHERE category IN ({_CATS})),
+tok AS (SELECT doc_id, unnest(toks) AS t, generate_subscripts(toks, 1) AS pos FROM train),"""
+        + _resolve_sql("tok")
+        + ",\npairs AS (SELECT DISTINCT r.lemma, t.category FROM resolved r JOIN train t USING (doc_id))\n"
+        + _axiom_sql("ClassAssertion", "lemma", "NULL", "category", "pairs")
+    )
+
+
+TERM_INDIVIDUALS_SQL = _term_individuals_sql()
+
+
+def _property_axioms_sql() -> str:
+    from corpusloom.plans.ratings import DRUG_GENRES_SQL
+
+    return (
+        "WITH g AS ("
+        + DRUG_GENRES_SQL
+        + """),
+facts AS (SELECT DISTINCT replace(replace(c.name, ':', ''), ' ', '_') AS s, 'hasGenre' AS p, g.genre AS o
+          FROM g JOIN drug_catalog c USING (drug_id))
+"""
+        + "\nUNION\n".join(
+            [
+                _axiom_sql("ObjectPropertyDomain", "NULL", "p", "s", "facts"),
+                _axiom_sql("ObjectPropertyRange", "NULL", "p", "o", "facts"),
+                _axiom_sql("ObjectPropertyAssertion", "s", "p", "o", "facts"),
+            ]
+        )
+    )
+
+
+PROPERTY_AXIOMS_SQL = _property_axioms_sql()
+
+
+def _recommendation_graph_sql() -> str:
+    from corpusloom.plans.ratings import DRUG_GENRES_SQL
+
+    return (
+        r"""
+WITH best AS (
+  SELECT user_id, drug_id, max(rating) AS best FROM drug_ratings
+  WHERE rating > 0 AND rating <= 5 GROUP BY user_id, drug_id),
+recs AS (
+  SELECT * FROM (
+    SELECT user_id, drug_id, row_number() OVER (PARTITION BY user_id ORDER BY best DESC, drug_id) AS rank
+    FROM best) WHERE rank <= 5),
+base AS (
+  SELECT DISTINCT 'User_' || r.user_id::VARCHAR AS u, replace(replace(c.name, ':', ''), ' ', '_') AS e,
+         r.drug_id::VARCHAR AS i, r.drug_id
+  FROM recs r JOIN drug_catalog c USING (drug_id)),
+g AS ("""
+        + DRUG_GENRES_SQL
+        + """),
+bg AS (SELECT base.*, g.genre FROM base JOIN g USING (drug_id))
+"""
+        + "\nUNION\n".join(
+            [
+                _axiom_sql("ClassAssertion", "u", "NULL", "'User'", "base"),
+                _axiom_sql("ClassAssertion", "e", "NULL", "'Drug'", "base"),
+                _axiom_sql("ClassAssertion", "i", "NULL", "'DrugID'", "base"),
+                _axiom_sql("ObjectPropertyAssertion", "u", "'hasRecommendedDrug'", "e", "base"),
+                _axiom_sql("ObjectPropertyAssertion", "e", "'hasID'", "i", "base"),
+                _axiom_sql("ClassAssertion", "genre", "NULL", "'Genre'", "bg"),
+                _axiom_sql("ObjectPropertyAssertion", "e", "'hasGenre'", "genre", "bg"),
+                _axiom_sql("ObjectPropertyAssertion", "u", "'hasRecommendedGenre'", "genre", "bg"),
+            ]
+        )
+    )
+
+
+RECOMMENDATION_GRAPH_SQL = _recommendation_graph_sql()
+
+MERGED_AXIOMS_SQL = "\nUNION\n".join(
+    f"SELECT * FROM ({q})"
+    for q in (
+        SCHEMA_AXIOMS_SQL,
+        CATEGORY_TAXONOMY_SQL,
+        TERM_INDIVIDUALS_SQL,
+        PROPERTY_AXIOMS_SQL,
+        RECOMMENDATION_GRAPH_SQL,
+    )
+)
+
+DECLARED_ENTITIES_SQL = (
+    "WITH m AS ("
+    + MERGED_AXIOMS_SQL
+    + r"""),
+uses AS (
+  SELECT subject AS name, 'Class' AS type FROM m WHERE kind = 'SubClassOf'
+  UNION SELECT object, 'Class' FROM m WHERE kind = 'SubClassOf'
+  UNION SELECT object, 'Class' FROM m
+        WHERE kind IN ('ClassAssertion', 'ObjectPropertyDomain', 'ObjectPropertyRange', 'DataPropertyDomain')
+  UNION SELECT unnest(members), 'Class' FROM m WHERE kind = 'DisjointClasses'
+  UNION SELECT property, 'ObjectProperty' FROM m
+        WHERE kind IN ('ObjectPropertyDomain', 'ObjectPropertyRange', 'InverseObjectProperties',
+                       'SubObjectPropertyOf', 'FunctionalObjectProperty', 'TransitiveObjectProperty',
+                       'ObjectPropertyAssertion')
+           OR (kind = 'SubClassOf' AND property IS NOT NULL)
+  UNION SELECT object, 'ObjectProperty' FROM m WHERE kind IN ('InverseObjectProperties', 'SubObjectPropertyOf')
+  UNION SELECT property, 'DataProperty' FROM m WHERE kind IN ('DataPropertyDomain', 'DataPropertyRange')
+  UNION SELECT subject, 'NamedIndividual' FROM m WHERE kind IN ('ClassAssertion', 'ObjectPropertyAssertion')
+  UNION SELECT object, 'NamedIndividual' FROM m WHERE kind = 'ObjectPropertyAssertion'
+  UNION SELECT subject, object FROM m WHERE kind = 'Declaration')
+SELECT DISTINCT 'Declaration' AS kind, name AS subject, NULL::VARCHAR AS property, type AS object,
+       NULL::VARCHAR[] AS members, NULL::VARCHAR AS lang
+FROM uses WHERE name IS NOT NULL
+"""
+)
