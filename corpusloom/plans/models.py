@@ -362,3 +362,64 @@ def topic_category_classification(spark: SparkSession, folder: str, k: int = 3)
 
 def scratch_dir(spark: SparkSession, name: str) -> str:
     return fresh_dir(spark, "runs", name)
+
+
+LABEL_WORD_VECTORS_SQL = (
+    _VECTORS_SQL
+    + ",\ntop AS (SELECT * FROM ("
+    + "SELECT category, term, row_number() OVER (PARTITION BY category ORDER BY round(score, 9) DESC, term) AS rank"
+    + " FROM (SELECT category, term, max(tfidf) AS score FROM ("
+    + r"""
+  SELECT p.category, p.term, p.tf * ln((c.n + 1)::DOUBLE / (d.df + 1)::DOUBLE) AS tfidf
+  FROM (SELECT category, note_id, t AS term, count(*)::BIGINT AS tf
+        FROM (SELECT category, note_id, unnest(tokens) AS t FROM labelled) GROUP BY category, note_id, t) p
+  JOIN (SELECT category, term, count(*) AS df FROM (
+          SELECT DISTINCT category, note_id, unnest(tokens) AS term FROM labelled) GROUP BY category, term) d
+    USING (category, term)
+  JOIN (SELECT category, count(*) AS n FROM labelled GROUP BY category) c USING (category))
+  GROUP BY category, term)) WHERE rank <= 10)
+SELECT t.term AS word, t.category, v.vector FROM top t JOIN vec v ON v.word = t.term
+"""
+)
+
+NAIVE_BAYES_SQL = (
+    _LABELLED_PREP_SQL
+    + r"""
+docs AS (
+  SELECT note_id, category,
+         list_position(["""
+    + ", ".join("'" + c + "'" for c in CATEGORIES)
+    + r"""], category) - 1 AS label,
+         CASE WHEN ('0x' || substr(md5('11:' || note_id::VARCHAR), 1, 8))::BIGINT % 100 < 60
+              THEN 'train' ELSE 'test' END AS split, tokens
+  FROM labelled),
+pairs AS (
+  SELECT note_id, label, split, t AS term, count(*)::DOUBLE AS tf
+  FROM (SELECT note_id, label, split, unnest(tokens) AS t FROM docs) GROUP BY note_id, label, split, t),
+n_c AS (SELECT label, count(*) AS n FROM docs WHERE split = 'train' GROUP BY label),
+tot AS (SELECT (SELECT count(*) FROM docs WHERE split = 'train') AS n_docs,
+               (SELECT count(*) FROM n_c) AS c,
+               (SELECT count(DISTINCT term) FROM pairs WHERE split = 'train') AS v),
+t_ct AS (SELECT label, term, sum(tf) AS t FROM pairs WHERE split = 'train' GROUP BY label, term),
+t_c AS (SELECT label, sum(t) AS tc FROM t_ct GROUP BY label),
+test_terms AS (
+  SELECT note_id, term, tf FROM pairs
+  WHERE split = 'test' AND term IN (SELECT term FROM pairs WHERE split = 'train')),
+grid AS (SELECT d.note_id, d.label AS actual, l.label FROM docs d, n_c l WHERE d.split = 'test'),
+scored AS (
+  SELECT g.note_id, g.actual, g.label,
+         ln(n_c.n + 1) - ln(tot.n_docs + tot.c)
+         + coalesce(sum(tt.tf * (ln(coalesce(t_ct.t, 0) + 1) - ln(t_c.tc + tot.v))), 0) AS score
+  FROM grid g JOIN n_c USING (label) JOIN t_c USING (label) CROSS JOIN tot
+  LEFT JOIN test_terms tt ON tt.note_id = g.note_id
+  LEFT JOIN t_ct ON t_ct.label = g.label AND t_ct.term = tt.term
+  GROUP BY g.note_id, g.actual, g.label, n_c.n, tot.n_docs, tot.c),
+pred AS (SELECT note_id, actual, arg_max(label, round(score, 9) * 1000 - label) AS predicted FROM scored
+         GROUP BY note_id, actual),
+names AS (SELECT ["""
+    + ", ".join("'" + c + "'" for c in CATEGORIES)
+    + r"""] AS n)
+SELECT names.n[actual + 1] AS actual, names.n[predicted + 1] AS predicted, count(*)::BIGINT AS n
+FROM pred, names GROUP BY ALL
+"""
+)

@@ -199,26 +199,28 @@ def lemmatize_corpus(spark: SparkSession, folder: str) -> DataFrame:
     ).select("note_id", "lemmas")
 
 
-def _resolve_sql(tokens_cte: str) -> str:
-    """SQL that resolves ``tokens_cte(doc_id, pos, t)`` rows into ``resolved(doc_id, pos, lemma)``."""
+def _resolve_sql(tokens_cte: str, prefix: str = "") -> str:
+    """SQL that resolves ``tokens_cte(doc_id, pos, t)`` rows into
+    ``<prefix>resolved(doc_id, pos, lemma)``."""
+    p = prefix
     return rf"""
-lem AS (
+{p}lem AS (
   SELECT trim(term) AS k, arg_min(value, entry_id) AS v
   FROM lexicon_terms WHERE list = 'lemma' GROUP BY trim(term)),
-suf AS (
+{p}suf AS (
   SELECT trim(term) AS s, coalesce(value, '') AS r, entry_id
   FROM lexicon_terms WHERE list = 'suffix' AND trim(term) <> ''),
-by_suffix AS (
+{p}by_suffix AS (
   SELECT tk.doc_id, tk.pos,
-         arg_min(left(tk.t, length(tk.t) - length(suf.s)) || suf.r,
-                 -length(suf.s) * 1000000000 + suf.entry_id) AS lemma
-  FROM {tokens_cte} tk JOIN suf ON suffix(tk.t, suf.s) AND length(tk.t) - length(suf.s) >= 3
+         arg_min(left(tk.t, length(tk.t) - length(sf.s)) || sf.r,
+                 -length(sf.s) * 1000000000 + sf.entry_id) AS lemma
+  FROM {tokens_cte} tk JOIN {p}suf sf ON suffix(tk.t, sf.s) AND length(tk.t) - length(sf.s) >= 3
   GROUP BY tk.doc_id, tk.pos),
-resolved AS (
-  SELECT tk.doc_id, tk.pos, coalesce(lem.v, bs.lemma, tk.t) AS lemma
+{p}resolved AS (
+  SELECT tk.doc_id, tk.pos, coalesce(lm.v, bs.lemma, tk.t) AS lemma
   FROM {tokens_cte} tk
-  LEFT JOIN lem ON tk.t = lem.k
-  LEFT JOIN by_suffix bs ON bs.doc_id = tk.doc_id AND bs.pos = tk.pos)"""
+  LEFT JOIN {p}lem lm ON tk.t = lm.k
+  LEFT JOIN {p}by_suffix bs ON bs.doc_id = tk.doc_id AND bs.pos = tk.pos)"""
 
 
 LEMMATIZE_CORPUS_SQL = (
