@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from corpusloom.config import CATEGORIES, SPLIT_SEED, TRAIN_SHARE, fresh_dir
 from corpusloom.functions.lexicon import Lexicon
+from corpusloom.functions.text import with_run_lengths
 from corpusloom.operators import classify as K
 from corpusloom.operators import cluster as KM
 from corpusloom.operators import embed as E
@@ -191,24 +192,27 @@ def document_cluster_report(
 ) -> DataFrame:
     """``(note_id, cluster)``: k-means on raw term counts of every note.
 
-    With ``out_dir``, writes ``report/`` (path, text, vector, cluster per
-    note), ``sizes/`` (notes per cluster) and ``cost/`` (sum of squared
-    distances to the nearest centre).
+    Writes to ``out_dir`` (default: a new folder under the shared checkpoint
+    folder) ``report/`` (path, text, vector, cluster per note), ``sizes/``
+    (notes per cluster) and ``cost/`` (sum of squared distances to the
+    nearest centre).
     """
+    out_dir = out_dir or fresh_dir(spark, "reports", "clusters")
     tables = Tables(spark, folder)
     notes = tables.case_notes.select("note_id", "path", "body")
     docs = TX.prepare_corpus(notes.select("note_id", "body"), Lexicon(tables.lexicon_terms), "body", "note_id")
     _, vec = TP.count_vectorize(docs)
     vec = vec.persist()
     model, assigned = KM.kmeans_clusters(vec, k, max_iter)
-    if out_dir is not None:
-        full = assigned.join(notes, "note_id").select(
-            "path", F.col("body").alias("text"), "counts", "cluster"
-        )
-        write_cluster_report(full, f"{out_dir}/report")
-        KM.cluster_sizes(assigned).write.mode("overwrite").parquet(f"{out_dir}/sizes")
-        cost = spark.createDataFrame([(float(model.summary.trainingCost),)], "cost double")
-        cost.write.mode("overwrite").parquet(f"{out_dir}/cost")
+    sparse = with_run_lengths(docs, "tokens", "runs").select(
+        "note_id", F.to_json(F.map_from_entries("runs")).alias("vector")
+    )
+    full = assigned.select("note_id", "cluster").join(notes, "note_id").join(sparse, "note_id")
+    full = full.select("path", F.col("body").alias("text"), "vector", "cluster")
+    write_cluster_report(full, f"{out_dir}/report")
+    KM.cluster_sizes(assigned).write.mode("overwrite").parquet(f"{out_dir}/sizes")
+    cost = spark.createDataFrame([(float(model.summary.trainingCost),)], "cost double")
+    cost.write.mode("overwrite").parquet(f"{out_dir}/cost")
     return assigned.select("note_id", "cluster")
 
 
@@ -226,16 +230,18 @@ def topic_model_report(
 ) -> DataFrame:
     """``(topic, rank, term, weight)`` of an LDA model of the line corpus.
 
-    With ``out_dir``, writes ``topics/`` as ``TOPIC_i;term;weight`` lines and
+    Writes to ``out_dir`` (default: a new folder under the shared checkpoint
+    folder) ``topics/`` as ``TOPIC_i;term;weight`` lines and
     ``log_likelihood/`` (average training log likelihood per document, EM).
     """
     model, terms, vec = _line_topics(spark, folder, k, algorithm)
-    if out_dir is not None:
-        write_topic_report(terms, f"{out_dir}/topics")
-        ll = TP.average_log_likelihood(model, vec.count())
-        spark.createDataFrame([(ll,)], "avg_log_likelihood double").write.mode("overwrite").parquet(
-            f"{out_dir}/log_likelihood"
-        )
+    out_dir = out_dir or fresh_dir(spark, "reports", "topics")
+    terms = terms.persist()
+    write_topic_report(terms, f"{out_dir}/topics")
+    ll = TP.average_log_likelihood(model, vec.count())
+    spark.createDataFrame([(ll,)], "avg_log_likelihood double").write.mode("overwrite").parquet(
+        f"{out_dir}/log_likelihood"
+    )
     return terms
 
 
@@ -360,9 +366,6 @@ def topic_category_classification(spark: SparkSession, folder: str, k: int = 3)
     return topic_classes(spark, folder, k)
 
 
-def scratch_dir(spark: SparkSession, name: str) -> str:
-    return fresh_dir(spark, "runs", name)
-
 
 LABEL_WORD_VECTORS_SQL = (
     _VECTORS_SQL

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corpusloom.config import CATEGORIES
+from corpusloom.config import CATEGORIES, fresh_dir
 from corpusloom.functions.text import category_from_path
 from corpusloom.operators import recommend as R
 from corpusloom.sources.models import load_or_fit_als, model_dir
@@ -18,8 +18,11 @@ ALS_RANK, ALS_ITERATIONS, ALS_REG, ALS_SEED = 12, 20, 0.1, 42
 def rating_ingest_validation(
     spark: SparkSession, folder: str, on_bad: str = "quarantine", quarantine_path: str | None = None
 ) -> DataFrame:
-    """Positive, well-formed personal ratings; malformed lines are quarantined."""
-    kept, _ = validate_personal_ratings(Tables(spark, folder).rating_lines, on_bad, quarantine_path)
+    """Positive, well-formed personal ratings. Malformed lines, with line_id
+    and reason, are written to ``quarantine_path`` (default: a new folder
+    under the shared checkpoint folder)."""
+    path = quarantine_path or fresh_dir(spark, "quarantine", "rating_lines")
+    kept, _ = validate_personal_ratings(Tables(spark, folder).rating_lines, on_bad, path)
     return kept
 
 

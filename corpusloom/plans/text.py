@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corpusloom.config import CATEGORIES
+from corpusloom.config import CATEGORIES, fresh_dir
 from corpusloom.functions import text as T
 from corpusloom.functions.hashing import hashed_counts
 from corpusloom.functions.lexicon import Lexicon
@@ -42,11 +42,11 @@ def labelled_tokens(spark: SparkSession, folder: str, categories=CATEGORIES) ->
 def word_count_report(
     spark: SparkSession, folder: str, keep_empty: bool = False, out_dir: str | None = None
 ) -> DataFrame:
-    """Word counts of the line corpus split on single spaces; optionally
-    written as ``(word,count)`` text part files."""
+    """Word counts of the line corpus split on single spaces, written as
+    ``(word,count)`` text part files to ``out_dir`` (default: a new folder
+    under the shared checkpoint folder)."""
     counts = TM.word_count(Tables(spark, folder).note_lines, "text", keep_empty)
-    if out_dir is not None:
-        write_term_counts(counts, out_dir)
+    write_term_counts(counts, out_dir or fresh_dir(spark, "reports", "word_counts"))
     return counts
 
 

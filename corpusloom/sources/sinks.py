@@ -35,13 +35,13 @@ def write_topic_report(topic_terms: DataFrame, path: str) -> None:
 
 
 def write_cluster_report(assigned: DataFrame, path: str) -> None:
-    """One ``;``-separated line per document: path, text, count vector (JSON)
-    and cluster."""
+    """One ``;``-separated line per document: path, text, sparse count vector
+    (JSON object of term to count, column ``vector``) and cluster."""
     (
         assigned.select(
             "path",
             "text",
-            F.to_json(F.col("counts")).alias("vector"),
+            "vector",
             F.col("cluster").cast("string").alias("cluster"),
         )
         .write.mode("overwrite")
