@@ -22,9 +22,9 @@ CATEGORIES = (
 SPLIT_SEED = 11
 TRAIN_SHARE = 60
 
-# Lexicon lists at most this long are applied as in-row lookup maps; longer
-# lists are joined to the exploded tokens instead (see functions.lexicon).
-MAP_LOOKUP_LIMIT = 5000
+# Lexicon lists at most this long are applied in-row as hashed literal sets;
+# longer lists are joined to the exploded tokens instead (see functions.lexicon).
+MAP_LOOKUP_LIMIT = 2000
 
 # Suffix rules are always applied in-row (longest match first); a rule list
 # is a short morphological table, and longer ones are rejected.

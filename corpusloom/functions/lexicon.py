@@ -2,11 +2,13 @@
 
 A lexicon table (``entry_id, list, term, value, score``) holds several word
 lists. Each list becomes a ``(key, value)`` table with the list's matching
-rule. A list of at most ``map_limit`` entries is turned into a single map by
-a scalar subquery and applied inside each row with ``transform``, so annotating
-a corpus needs no shuffle at all. A longer list is applied by exploding the
-token arrays, joining on the token (Spark's adaptive planner picks broadcast
-or shuffle join from the measured size) and regrouping per document.
+rule. A list of at most ``map_limit`` entries (checked with one small
+aggregate) is read once and applied inside each row as a literal set, which
+Spark evaluates as a hash lookup, with the value map consulted only on a hit;
+annotating a corpus then needs no shuffle at all. A longer list is applied by
+exploding the token arrays, joining on the token (Spark's adaptive planner
+picks broadcast or shuffle join from the measured size) and regrouping per
+document.
 """
 
 from __future__ import annotations
@@ -55,6 +57,7 @@ class Lexicon:
         self.map_limit = map_limit
         self.overrides = dict(overrides or {})
         self._sizes: dict[str, int] | None = None
+        self._entries: dict[str, dict] = {}
 
     def table(self, name: str) -> DataFrame:
         """``(key, value, entry_id)``: one row per distinct key of the list."""
@@ -88,81 +91,62 @@ class Lexicon:
     def fits_map(self, *names: str) -> bool:
         return all(self.size(n) <= self.map_limit for n in names)
 
-    def as_map(self, name: str) -> Column:
-        """The whole list as one ``map<key, value>`` value (a scalar subquery)."""
-        t = self.table(name)
-        return t.groupBy().agg(
-            F.map_from_entries(F.collect_list(F.struct("key", "value"))).alias("m")
-        ).scalar()
+    def entries(self, name: str) -> dict:
+        """``{key: value}`` of a list within the lookup limit, read once."""
+        if name not in self._entries:
+            if self.size(name) > self.map_limit:
+                raise ValueError(f"the {name} list is longer than the in-row lookup limit")
+            rows = self.table(name).select("key", "value").collect()
+            self._entries[name] = {r["key"]: r["value"] for r in rows}
+        return self._entries[name]
+
+    def contains(self, name: str, key: Column) -> Column:
+        """Whether ``key`` is in the list (a hashed literal set)."""
+        keys = list(self.entries(name))
+        return key.isin(keys) if keys else F.lit(False)
+
+    def lookup(self, name: str, key: Column) -> Column:
+        """The list's value for ``key``, null when absent. The value map is
+        only read for keys that pass the hashed membership test."""
+        found = self.entries(name)
+        if not found:
+            return F.lit(None)
+        values = F.create_map(*[F.lit(x) for kv in found.items() for x in kv])
+        return F.when(key.isin(list(found)), F.element_at(values, key))
 
     def gazetteer_lemmas(self) -> "Lexicon":
         """This lexicon with the gazetteer keyed by the lemma of each term
         (lower-cased and trimmed, then resolved like any token)."""
         g = self.table("gazetteer").select("key")
         lemmas = self.table("lemma").select("key", F.col("value").alias("dict"))
-        empty = F.create_map().cast("map<string,string>")
-        resolved = with_lookups(
-            g.join(lemmas, "key", "left"),
-            {"rules": self.suffix_rules()},
-            lambda m: {
-                "lemma": F.coalesce(F.col("dict"), resolve_lemma(F.col("key"), empty, m["rules"]))
-            },
+        rules = self.suffix_rules()
+        resolved = g.join(lemmas, "key", "left").select(
+            F.coalesce(F.col("dict"), resolve_lemma(F.col("key"), lambda t: F.lit(None), rules)).alias("lemma")
         )
         table = resolved.groupBy("lemma").agg(F.lit(True).alias("value"), F.lit(0).alias("entry_id"))
         derived = Lexicon(self.terms, self.map_limit, {**self.overrides, "gazetteer": table.withColumnRenamed("lemma", "key")})
         derived._sizes = {n: self.size(n) for n in _LIST_RULES}
         return derived
 
-    def suffix_rules(self) -> Column:
-        """Suffix rules as one array, longest suffix first (then lowest entry_id)."""
-        t = self.table("suffix")
-        ordered = F.sort_array(
-            F.collect_list(
-                F.struct(
-                    (-F.length("key")).alias("neg_len"),
-                    F.col("entry_id"),
-                    F.col("key").alias("suffix"),
-                    F.col("value").alias("replacement"),
-                )
-            )
-        )
-        return t.groupBy().agg(ordered.alias("rules")).scalar()
-
-
-def resolve_lemma(token: Column, lemma_map: Column, suffix_rules: Column) -> Column:
-    """Base form of one token: dictionary entry, else the longest matching
-    suffix rule that leaves at least three characters, else the token."""
-    matching = F.filter(
-        suffix_rules,
-        lambda r: F.endswith(token, r["suffix"]) & (F.length(token) - F.length(r["suffix"]) >= 3),
-    )
-    rule = F.get(matching, 0)
-    by_suffix = F.when(
-        rule.isNotNull(),
-        F.concat(
-            F.substring(token, F.lit(1), F.length(token) - F.length(rule["suffix"])),
-            rule["replacement"],
-        ),
-    )
-    return F.coalesce(F.try_element_at(lemma_map, token), by_suffix, token)
+    def suffix_rules(self) -> list[tuple[str, str]]:
+        """``(suffix, replacement)`` rules, longest suffix first (then lowest entry_id)."""
+        rows = self.table("suffix").select("key", "value", "entry_id").collect()
+        rows.sort(key=lambda r: (-len(r["key"]), r["entry_id"]))
+        return [(r["key"], r["value"]) for r in rows]
 
 
-def with_lookups(
-    df: DataFrame,
-    maps: dict[str, Column],
-    build: Callable[[dict[str, Column]], dict[str, Column]],
-) -> DataFrame:
-    """Attach scalar lookup values as columns, derive new columns from them,
-    then drop them again. Subqueries may not sit inside lambdas, so they are
-    bound to columns first."""
-    names = {k: f"__lex_{k}" for k in maps}
-    out = df
-    for k, v in maps.items():
-        out = out.withColumn(names[k], v)
-    refs = {k: F.col(n) for k, n in names.items()}
-    for col_name, expr in build(refs).items():
-        out = out.withColumn(col_name, expr)
-    return out.drop(*names.values())
+def resolve_lemma(
+    token: Column, dictionary: Callable[[Column], Column], rules: Sequence[tuple[str, str]]
+) -> Column:
+    """Base form of one token: its dictionary entry, else the longest
+    matching suffix rule that leaves at least three characters, else the
+    token itself. ``rules`` are ``(suffix, replacement)``, longest first."""
+    by_suffix = F.lit(None).cast("string")
+    for suffix, replacement in reversed(list(rules)):
+        stem = F.substring(token, F.lit(1), F.length(token) - len(suffix))
+        hit = F.endswith(token, F.lit(suffix)) & (F.length(token) - len(suffix) >= 3)
+        by_suffix = F.when(hit, F.concat(stem, F.lit(replacement))).otherwise(by_suffix)
+    return F.coalesce(dictionary(token), by_suffix, token)
 
 
 def map_tokens_by_join(
@@ -207,15 +191,11 @@ def aligned_lookup(
     """Add ``out``: the list's value for each token (null when absent), aligned
     with the ``tokens`` array. The key of a token is ``key_of(token)``.
 
-    A list within the lookup limit is applied in-row as a map; a longer one
+    A list within the lookup limit is applied in-row; a longer one
     is joined to the exploded tokens and regrouped by ``key_cols``.
     """
     if lexicon.fits_map(list_name):
-        return with_lookups(
-            df,
-            {list_name: lexicon.as_map(list_name)},
-            lambda m: {out: F.transform(tokens, lambda t: F.try_element_at(m[list_name], key_of(t)))},
-        )
+        return df.withColumn(out, F.transform(tokens, lambda t: lexicon.lookup(list_name, key_of(t))))
     keyed = df.withColumn("__lookup_keys", F.transform(tokens, key_of))
     looked = map_tokens_by_join(
         keyed, key_cols, "__lookup_keys", lexicon.table(list_name), out, lambda t, v: v

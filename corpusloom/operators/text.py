@@ -11,12 +11,7 @@ from pyspark.sql import functions as F
 
 from corpusloom.config import SUFFIX_RULE_LIMIT
 from corpusloom.functions import text as T
-from corpusloom.functions.lexicon import (
-    Lexicon,
-    map_tokens_by_join,
-    resolve_lemma,
-    with_lookups,
-)
+from corpusloom.functions.lexicon import Lexicon, map_tokens_by_join, resolve_lemma
 
 
 def clean_text(df: DataFrame, col: str = "text", alphabet: str = "ascii") -> DataFrame:
@@ -43,13 +38,7 @@ def remove_stop_words(
 ) -> DataFrame:
     """Drop tokens equal (case-insensitively) to a stop word; keep order and repeats."""
     if lexicon.fits_map("stopword"):
-        return with_lookups(
-            df,
-            {"stop": lexicon.as_map("stopword")},
-            lambda m: {
-                out: F.filter(tokens, lambda t: F.try_element_at(m["stop"], F.lower(t)).isNull())
-            },
-        )
+        return df.withColumn(out, F.filter(tokens, lambda t: ~lexicon.contains("stopword", F.lower(t))))
     _require_keys(key_cols, "stopword")
     lowered = df.withColumn("__lower", F.transform(tokens, lambda t: F.lower(t)))
     flagged = map_tokens_by_join(
@@ -76,26 +65,13 @@ def lemmatize(
         raise ValueError("suffix list is longer than the lookup limit; suffix rules must stay small")
     rules = lexicon.suffix_rules()
     if lexicon.fits_map("lemma"):
-        return with_lookups(
-            df,
-            {"lemma": lexicon.as_map("lemma"), "rules": rules},
-            lambda m: {out: F.transform(tokens, lambda t: resolve_lemma(t, m["lemma"], m["rules"]))},
+        return df.withColumn(
+            out, F.transform(tokens, lambda t: resolve_lemma(t, lambda k: lexicon.lookup("lemma", k), rules))
         )
     _require_keys(key_cols, "lemma")
-    looked = map_tokens_by_join(
-        df, key_cols, tokens, lexicon.table("lemma"), "__dict", lambda t, v: v
-    )
-    empty_map = F.create_map().cast("map<string,string>")
-    return with_lookups(
-        looked,
-        {"rules": rules},
-        lambda m: {
-            out: F.transform(
-                F.arrays_zip(F.col(tokens).alias("t"), F.col("__dict").alias("d")),
-                lambda p: F.coalesce(p["d"], resolve_lemma(p["t"], empty_map, m["rules"])),
-            )
-        },
-    ).drop("__dict")
+    looked = map_tokens_by_join(df, key_cols, tokens, lexicon.table("lemma"), "__dict", lambda t, v: v)
+    resolved = F.zip_with(tokens, "__dict", lambda t, d: F.coalesce(d, resolve_lemma(t, lambda _: F.lit(None), rules)))
+    return looked.withColumn(out, resolved).drop("__dict")
 
 
 def bigrams(df: DataFrame, tokens: str = "tokens", out: str = "ngrams", n: int = 2) -> DataFrame:
