@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from corpusloom.operators.graph import reachable
+from corpusloom.operators.graph import least_hops
 from corpusloom.operators.terms import top_k_per_group
 
 
@@ -71,16 +71,13 @@ def synset_closure(links: DataFrame, synsets: DataFrame, upward: bool = True) ->
     """``(synset_id, other_id, depth)``: every synset reachable from each synset
     (broader when ``upward``, else narrower) at its least hop count.
 
-    Computed once from the lexical database by breadth-first search; its size
+    Computed once from the lexical database by path doubling; its size
     depends on the lexicon, not on the corpus.
     """
     valid = valid_links(links, synsets)
     src, dst = ("child_id", "parent_id") if upward else ("parent_id", "child_id")
-    edges = valid.select(F.col(src).alias("src"), F.col(dst).alias("dst"))
-    nodes = valid.select(F.col(src).alias("node")).distinct()
-    starts = nodes.select(F.col("node").alias("key"), "node")
-    found = reachable(starts, edges)
-    return found.select(F.col("key").alias("synset_id"), F.col("node").alias("other_id"), "depth")
+    found = least_hops(valid.select(F.col(src).alias("src"), F.col(dst).alias("dst")))
+    return found.select(F.col("src").alias("synset_id"), F.col("dst").alias("other_id"), "depth")
 
 
 def _word_reach(words: DataFrame, senses: DataFrame, closure: DataFrame, max_depth: int | None) -> DataFrame:
@@ -94,10 +91,16 @@ def _word_reach(words: DataFrame, senses: DataFrame, closure: DataFrame, max_dep
 
 
 def word_hypernyms(
-    words: DataFrame, senses: DataFrame, links: DataFrame, synsets: DataFrame, max_depth: int | None = None
+    words: DataFrame,
+    senses: DataFrame,
+    links: DataFrame,
+    synsets: DataFrame,
+    max_depth: int | None = None,
+    closure: DataFrame | None = None,
 ) -> DataFrame:
     """``(word, synset_id, depth)``: broader synsets at their least hop count."""
-    return _word_reach(words, senses, synset_closure(links, synsets, True), max_depth)
+    up = closure if closure is not None else synset_closure(links, synsets, True)
+    return _word_reach(words, senses, up, max_depth)
 
 
 def word_hyponyms(
@@ -107,11 +110,13 @@ def word_hyponyms(
     return _word_reach(words, senses, synset_closure(links, synsets, False), max_depth)
 
 
-def ancestors(words: DataFrame, senses: DataFrame, links: DataFrame, synsets: DataFrame) -> DataFrame:
+def ancestors(
+    words: DataFrame, senses: DataFrame, links: DataFrame, synsets: DataFrame, closure: DataFrame | None = None
+) -> DataFrame:
     """``(word, synset_id, hops)``: the word's own synsets at 0 plus every
     broader synset at its least hop count."""
     own = senses_of(words, senses).select("word", "synset_id", F.lit(0).alias("hops")).distinct()
-    up = word_hypernyms(words, senses, links, synsets).withColumnRenamed("depth", "hops")
+    up = word_hypernyms(words, senses, links, synsets, closure=closure).withColumnRenamed("depth", "hops")
     return own.unionByName(up.join(own.select("word", "synset_id"), ["word", "synset_id"], "left_anti"))
 
 
@@ -128,10 +133,12 @@ def word_pairs(words: DataFrame) -> DataFrame:
     )
 
 
-def common_parents(words: DataFrame, senses: DataFrame, links: DataFrame, synsets: DataFrame) -> DataFrame:
+def common_parents(
+    words: DataFrame, senses: DataFrame, links: DataFrame, synsets: DataFrame, closure: DataFrame | None = None
+) -> DataFrame:
     """``(a, b, parent, hops_a, hops_b)``: shared ancestors with the least total
     hops for each pair ``a < b``, all ties kept."""
-    anc = ancestors(words, senses, links, synsets).persist()
+    anc = ancestors(words, senses, links, synsets, closure).persist()
     left = anc.select(F.col("word").alias("a"), "synset_id", F.col("hops").alias("hops_a"))
     right = anc.select(F.col("word").alias("b"), "synset_id", F.col("hops").alias("hops_b"))
     shared = left.join(right, "synset_id").filter(F.col("a") < F.col("b"))
@@ -142,24 +149,25 @@ def common_parents(words: DataFrame, senses: DataFrame, links: DataFrame, synset
     )
 
 
-def synset_depths(links: DataFrame, synsets: DataFrame) -> DataFrame:
+def synset_depths(links: DataFrame, synsets: DataFrame, closure: DataFrame | None = None) -> DataFrame:
     """``(synset_id, r)``: 1 + least links up to a synset without parent link;
     synsets with no reachable root are absent (their depth counts as 1)."""
     valid = valid_links(links, synsets)
+    up = closure if closure is not None else synset_closure(links, synsets, True)
     nodes = synsets.select("synset_id").unionByName(valid.select(F.col("child_id").alias("synset_id"))).distinct()
     roots = nodes.join(valid.select(F.col("child_id").alias("synset_id")), "synset_id", "left_anti")
-    starts = roots.select(F.lit(0).alias("key"), F.col("synset_id").alias("node"))
-    down = valid.select(F.col("parent_id").alias("src"), F.col("child_id").alias("dst"))
-    found = reachable(starts, down).select(F.col("node").alias("synset_id"), "depth")
+    to_root = up.join(roots.select(F.col("synset_id").alias("other_id")), "other_id")
+    above = to_root.groupBy("synset_id").agg(F.min("depth").alias("depth"))
     at_root = roots.select("synset_id", F.lit(0).alias("depth"))
-    return at_root.unionByName(found).select("synset_id", (F.col("depth") + 1).alias("r"))
+    return at_root.unionByName(above).select("synset_id", (F.col("depth") + 1).alias("r"))
 
 
 def word_distance(words: DataFrame, senses: DataFrame, links: DataFrame, synsets: DataFrame) -> DataFrame:
     """``(a, b, distance)``: ``min d / (d + r)`` over the nearest common parents,
     1 for pairs without one."""
-    parents = common_parents(words, senses, links, synsets)
-    depths = synset_depths(links, synsets).withColumnRenamed("synset_id", "parent")
+    up = synset_closure(links, synsets, True)
+    parents = common_parents(words, senses, links, synsets, up)
+    depths = synset_depths(links, synsets, up).withColumnRenamed("synset_id", "parent")
     scored = parents.join(depths, "parent", "left").withColumn("r", F.coalesce("r", F.lit(1)))
     d = F.col("hops_a") + F.col("hops_b")
     best = scored.groupBy("a", "b").agg(F.min(d / (d + F.col("r"))).alias("distance"))
