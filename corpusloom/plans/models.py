@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from corpusloom.config import CATEGORIES, SPLIT_SEED, TRAIN_SHARE, fresh_dir
 from corpusloom.functions.lexicon import Lexicon
-from corpusloom.functions.text import with_run_lengths
+from corpusloom.functions.text import inline_runs, with_run_lengths
 from corpusloom.operators import classify as K
 from corpusloom.operators import cluster as KM
 from corpusloom.operators import embed as E
@@ -60,13 +60,12 @@ def unlisted_folders(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _nb_predictions(corpus: DataFrame) -> DataFrame:
-    terms = K.weighted_terms(corpus, "note_id").join(corpus.select("note_id", "label", "split"), "note_id")
-    train = terms.filter(F.col("split") == "train")
-    test_docs = corpus.filter(F.col("split") == "test")
-    test = test_docs.select("note_id", "label").join(
-        terms.filter(F.col("split") == "test").select("note_id", "term", "w"), "note_id", "left"
-    )
-    return K.naive_bayes(train, test, "note_id")
+    keys = ["note_id", "label", "split"]
+    runs = inline_runs(with_run_lengths(corpus.select(*keys, "tokens"), "tokens", "runs"), keys, "runs")
+    terms = runs.select(*keys, "term", F.col("tf").cast("double").alias("w"))
+    docs = corpus.select(*keys)
+    train, test = (F.col("split") == "train"), (F.col("split") == "test")
+    return K.naive_bayes(docs.filter(train), terms.filter(train), docs.filter(test), terms.filter(test))
 
 
 def naive_bayes_evaluation(spark: SparkSession, folder: str) -> DataFrame:
@@ -112,8 +111,8 @@ def tfidf_tree_classifier_evaluation(spark: SparkSession, folder: str, idf_scope
 def category_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """``(word, vector)``: per term, its counts in each listed category."""
     docs = labelled_tokens(spark, folder)
-    terms = K.weighted_terms(docs, "note_id").join(docs.select("note_id", "category"), "note_id")
-    return E.category_count_vectors(terms.withColumn("tf", F.col("w")), CATEGORIES)
+    terms = inline_runs(with_run_lengths(docs, "tokens", "runs"), ["note_id", "category"], "runs")
+    return E.category_count_vectors(terms, CATEGORIES)
 
 
 def nearest_words(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
@@ -131,8 +130,8 @@ def label_word_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def topic_documents(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
     """One pseudo-document per category: its k heaviest terms by token share."""
     docs = labelled_tokens(spark, folder)
-    terms = K.weighted_terms(docs, "note_id").join(docs.select("note_id", "category"), "note_id")
-    per = terms.groupBy("category", "term").agg(F.sum("w").alias("n"))
+    terms = inline_runs(with_run_lengths(docs, "tokens", "runs"), ["note_id", "category"], "runs")
+    per = terms.groupBy("category", "term").agg(F.sum("tf").cast("double").alias("n"))
     total = per.groupBy("category").agg(F.sum("n").alias("total"))
     weights = per.join(F.broadcast(total), "category").select(
         "category", "term", (F.col("n") / F.col("total")).alias("weight")
@@ -343,15 +342,16 @@ def topic_classes(
     topic_docs = TP.topic_documents(terms, 20)
     labelled = labelled_tokens(spark, folder)
     weighted = TM.tfidf(labelled, "note_id", "tokens").join(labelled.select("note_id", "label"), "note_id")
-    train = weighted.select("note_id", "label", "term", F.col("tfidf").alias("w"))
+    train_terms = weighted.select("note_id", "term", F.col("tfidf").alias("w"))
     topic_tokens = topic_docs.select("topic", F.split("text", " ").alias("tokens"))
     counts = K.weighted_terms(topic_tokens, "topic")
     idf_source = topic_tokens if refit_idf else labelled
     idf = TM.inverse_document_frequency(idf_source, "tokens")
-    test = counts.join(idf, "term").select(
-        F.col("topic").alias("note_id"), F.lit(-1).alias("label"), "term", (F.col("w") * F.col("idf")).alias("w")
+    test_terms = counts.join(idf, "term").select(
+        F.col("topic").alias("note_id"), "term", (F.col("w") * F.col("idf")).alias("w")
     )
-    preds = K.naive_bayes(train, test, "note_id")
+    test_docs = topic_tokens.select(F.col("topic").alias("note_id"), F.lit(-1).alias("label"))
+    preds = K.naive_bayes(labelled.select("note_id", "label"), train_terms, test_docs, test_terms, "note_id")
     names = F.element_at(cats_array(), F.col("prediction") + 1)
     return preds.select(F.col("note_id").cast("int").alias("topic"), F.col("prediction").alias("label"), names.alias("category")).join(
         topic_docs, "topic"

@@ -92,7 +92,8 @@ def test_naive_bayes_closed_form(spark):
     rows = [(1, 0, [2, 0, 1]), (2, 0, [1, 0, 1]), (3, 4, [0, 3, 1])]
     long_rows = [(k, lab, f"t{j}", float(c)) for k, lab, counts in rows for j, c in enumerate(counts) if c]
     terms = spark.createDataFrame(long_rows, "note_id long, label int, term string, w double")
-    preds = {r["note_id"]: r["prediction"] for r in K.naive_bayes(terms, terms).collect()}
+    docs = spark.createDataFrame([(k, lab) for k, lab, _ in rows], "note_id long, label int")
+    preds = {r["note_id"]: r["prediction"] for r in K.naive_bayes(docs, terms, docs, terms).collect()}
     assert preds[3] == 4
     # prior 0.6 and likelihoods 0.5, 0.125, 0.375 for class 0 give row 1 to class 0
     score0 = math.log(0.6) + 2 * math.log(0.5) + math.log(0.375)
