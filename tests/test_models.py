@@ -106,3 +106,58 @@ def test_stream_resumes_without_double_counting(spark, small):
     # a replay of an already committed batch id rewrites that batch's folder only
     got = rows_of(S.current_ratings(spark, table))
     assert got == sql_rows(small, S.CURRENT_RATINGS_SQL)
+
+
+def _planted_docs(spark):
+    """Documents drawn from three disjoint made-up vocabularies."""
+    groups = [["alpha", "beta", "gamma", "delta"], ["red", "green", "blue", "cyan"], ["oak", "elm", "ash", "fir"]]
+    rows = []
+    for i in range(60):
+        words = groups[i % 3]
+        rows.append((i, [words[(i + j) % 4] for j in range(12)]))
+    return spark.createDataFrame(rows, "doc_id long, tokens array<string>"), groups
+
+
+def test_lda_recovers_planted_topics(spark):
+    from corpusloom.operators import topics as TP
+
+    docs, groups = _planted_docs(spark)
+    cv, vec = TP.count_vectorize(docs)
+    model = TP.fit_lda(vec, k=3, algorithm="em", max_iter=30)
+    terms = TP.topic_terms(model, TP.vocabulary_table(spark, cv)).filter("rank <= 4").collect()
+    tops = {}
+    for r in terms:
+        tops.setdefault(r["topic"], set()).add(r["term"])
+    assert sorted(sorted(t) for t in tops.values()) == sorted(sorted(g) for g in groups)
+    with pytest.raises(ValueError):
+        TP.fit_lda(vec, k=3, algorithm="gibbs")
+
+
+def test_kmeans_separates_planted_groups(spark):
+    from corpusloom.operators import cluster as KM
+    from corpusloom.operators import topics as TP
+
+    docs, _ = _planted_docs(spark)
+    _, vec = TP.count_vectorize(docs)
+    _, assigned = KM.kmeans_clusters(vec, k=3, max_iter=20)
+    by_group = {}
+    for r in assigned.select("doc_id", "cluster").collect():
+        by_group.setdefault(r["doc_id"] % 3, set()).add(r["cluster"])
+    assert all(len(c) == 1 for c in by_group.values())
+    assert len(set().union(*by_group.values())) == 3
+
+
+def test_neighbours_agree_with_find_synonyms(spark, small):
+    from corpusloom.operators import embed as E
+    from corpusloom.plans.text import prepared
+
+    docs = prepared(spark, small, "case_notes")
+    model = E.fit_word2vec(docs, "tokens", vector_size=20, min_count=3)
+    vectors = E.vectors_of(model)
+    probe = [r["word"] for r in vectors.orderBy("word").limit(3).collect()]
+    mine = E.nearest_neighbours(vectors, spark.createDataFrame([(w,) for w in probe], "word string"), 3).collect()
+    for w in probe:
+        got = [(r["neighbor"], r["cosine"]) for r in sorted((r for r in mine if r["word"] == w), key=lambda r: r["rank"])]
+        ref = model.findSynonymsArray(w, 3)
+        assert [n for n, _ in got] == [n for n, _ in ref]
+        assert [c for _, c in got] == pytest.approx([c for _, c in ref], abs=1e-5)
