@@ -161,3 +161,38 @@ def test_neighbours_agree_with_find_synonyms(spark, small):
         ref = model.findSynonymsArray(w, 3)
         assert [n for n, _ in got] == [n for n, _ in ref]
         assert [c for _, c in got] == pytest.approx([c for _, c in ref], abs=1e-5)
+
+
+def test_keyword_classifier_reports_consistently(spark, small):
+    cells = M.keyword_embedding_classifier_evaluation(spark, small).collect()
+    assert cells, "no test keywords"
+    assert {r["actual"] for r in cells} | {r["predicted"] for r in cells} <= set(CATEGORIES)
+    correct = sum(r["n"] for r in cells if r["actual"] == r["predicted"])
+    total = sum(r["n"] for r in cells)
+    assert all(r["accuracy"] == pytest.approx(correct / total) for r in cells)
+
+
+def test_topic_classes_and_keyphrases(spark, small):
+    topics = M.topic_category_classification(spark, small, k=3).collect()
+    assert sorted(r["topic"] for r in topics) == [0, 1, 2]
+    assert all(r["category"] in CATEGORIES and 0 < len(r["text"].split(" ")) <= 20 for r in topics)
+    near = M.keyphrase_neighbour_expansion(spark, small).collect()
+    assert all(r["rank"] in (1, 2, 3) and -1.0 <= r["cosine"] <= 1.0 + 1e-9 for r in near)
+    assert all(len(r["phrase"].split(" ")) == 2 and r["neighbor"] != r["phrase"] for r in near)
+
+
+def test_ontology_export_documents_parse(spark, small):
+    import xml.etree.ElementTree as ET
+
+    from corpusloom.operators import ontology as O
+    from corpusloom.plans import ontology as OJ
+
+    out = tempfile.mkdtemp(prefix="owl-export-") + "/owl"
+    summary = OJ.corpus_ontology_export(spark, small, out_dir=out).collect()
+    docs = O.read_owl_shards(spark, out).collect()
+    assert len(docs) == len(summary)
+    counted = 0
+    for d in docs:
+        root = ET.fromstring(d["document"].encode("utf-8"))
+        counted += sum(1 for child in root if not child.tag.endswith("Prefix"))
+    assert counted == sum(r["axioms"] for r in summary)
