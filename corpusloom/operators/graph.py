@@ -1,4 +1,4 @@
-"""Reachability over link tables by distributed breadth-first search."""
+"""Least-hop reachability over link tables, computed with distributed joins."""
 
 from __future__ import annotations
 
@@ -6,47 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def reachable(
-    starts: DataFrame,
-    edges: DataFrame,
-    max_depth: int | None = None,
-    checkpoint_every: int = 3,
-) -> DataFrame:
-    """``(key, node, depth)``: every node reachable from a key's start nodes,
-    at its least number of hops (``depth >= 1``); start nodes are never
-    reported, even when a cycle leads back to them.
-
-    ``starts(key, node)`` holds the depth-0 nodes; ``edges(src, dst)`` the
-    links to follow. Each round joins the frontier to the links and removes
-    already visited ``(key, node)`` states with an anti-join, so cycles end
-    the search. State is checkpointed every few rounds to keep plans short;
-    one small action per round checks whether the frontier is empty.
-    """
-    links = edges.select("src", "dst").distinct().persist()
-    visited = starts.select("key", "node").distinct().withColumn("depth", F.lit(0)).checkpoint(eager=True)
-    frontier = visited.select("key", "node")
-    depth = 0
-    while max_depth is None or depth < max_depth:
-        depth += 1
-        step = (
-            frontier.join(links, frontier["node"] == links["src"])
-            .select("key", F.col("dst").alias("node"))
-            .distinct()
-            .join(visited.select("key", "node"), ["key", "node"], "left_anti")
-        )
-        if depth % checkpoint_every == 0:
-            step = step.checkpoint(eager=True)
-        else:
-            step = step.persist()
-        if step.isEmpty():
-            break
-        visited = visited.unionByName(step.withColumn("depth", F.lit(depth)))
-        if depth % checkpoint_every == 0:
-            visited = visited.checkpoint(eager=True)
-        frontier = step
-    return visited.filter(F.col("depth") > 0)
-
-
 def least_hops(edges: DataFrame) -> DataFrame:
     """``(src, dst, depth)``: for every pair connected by a path of links, the
     least number of links, by path doubling.

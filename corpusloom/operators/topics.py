@@ -39,7 +39,7 @@ def fit_lda(
     algorithm name is an error."""
     if algorithm not in ALGORITHMS:
         raise ValueError(f"unknown LDA algorithm {algorithm!r}; use 'em' or 'online'")
-    lda = LDA(k=k, maxIter=max_iter, seed=seed, optimizer=algorithm, featuresCol=features, checkpointInterval=5)
+    lda = LDA(k=k, maxIter=max_iter, seed=seed, optimizer=algorithm, featuresCol=features, checkpointInterval=10)
     if algorithm == "online":
         n_docs = vectors.count()
         lda = lda.setSubsamplingRate(min(1.0, 0.05 + 1.0 / max(1, n_docs))).setOptimizeDocConcentration(False)
