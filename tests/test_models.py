@@ -196,3 +196,26 @@ def test_ontology_export_documents_parse(spark, small):
         root = ET.fromstring(d["document"].encode("utf-8"))
         counted += sum(1 for child in root if not child.tag.endswith("Prefix"))
     assert counted == sum(r["axioms"] for r in summary)
+
+
+def test_stream_side_outputs(spark, odd):
+    """Too-late events per day and quarantined invalid events match exact counts."""
+    from tests.conftest import duck
+
+    work = tempfile.mkdtemp(prefix="stream-side-")
+    S.daily_rating_stats(spark, odd, f"{work}/stats", f"{work}/late", f"{work}/ckpt1")
+    late = {str(r["day"]): r["n"] for r in S.late_events(spark, f"{work}/late").collect()}
+    want = dict(
+        duck(odd).execute(
+            "SELECT ((rated_at AT TIME ZONE 'UTC')::DATE)::VARCHAR, count(*) FROM "
+            "(SELECT DISTINCT ON (rating_id) * FROM drug_ratings) "
+            "WHERE epoch(received_at) - epoch(rated_at) > 7 * 86400 GROUP BY 1"
+        ).fetchall()
+    )
+    assert late == want
+    S.upsert_ratings(spark, odd, f"{work}/current", f"{work}/quarantine", f"{work}/ckpt2")
+    quarantined = spark.read.parquet(f"{work}/quarantine").select("rating_id").distinct().count()
+    invalid = duck(odd).execute(
+        "SELECT count(DISTINCT rating_id) FROM drug_ratings WHERE rating IS NULL OR rating < 0 OR rating > 5"
+    ).fetchone()[0]
+    assert quarantined == invalid
