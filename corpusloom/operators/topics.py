@@ -46,10 +46,11 @@ def fit_lda(
     return lda.fit(vectors.select(features))
 
 
-def topic_terms(model, vocab: DataFrame) -> DataFrame:
-    """``(topic, rank, term, weight)``: every vocabulary term of every topic,
-    weights normalised to sum to 1 per topic, rank 1 = heaviest (ties by term)."""
-    n_terms = vocab.count()
+def topic_terms(model, vocab: DataFrame, top: int | None = None) -> DataFrame:
+    """``(topic, rank, term, weight)``: every vocabulary term of every topic
+    (or its ``top`` heaviest), weights normalised to sum to 1 over the
+    listed terms, rank 1 = heaviest (ties by term)."""
+    n_terms = top if top is not None else vocab.count()
     described = model.describeTopics(maxTermsPerTopic=max(1, n_terms))
     flat = described.select(
         F.col("topic").cast("int"),

@@ -215,12 +215,14 @@ def document_cluster_report(
     return assigned.select("note_id", "cluster")
 
 
-def _line_topics(spark: SparkSession, folder: str, k: int, algorithm: str, max_iter: int = 20):
+def _line_topics(
+    spark: SparkSession, folder: str, k: int, algorithm: str, max_iter: int = 20, top: int | None = None
+):
     docs = prepared(spark, folder, "note_lines")
     cv, vec = TP.count_vectorize(docs)
     vec = vec.persist()
     model = TP.fit_lda(vec, k, algorithm, max_iter)
-    terms = TP.topic_terms(model, TP.vocabulary_table(spark, cv))
+    terms = TP.topic_terms(model, TP.vocabulary_table(spark, cv), top)
     return model, terms, vec
 
 
@@ -338,7 +340,7 @@ def topic_classes(
     The topic documents are weighted with the notes' IDF; ``refit_idf``
     instead fits IDF on the topic documents themselves.
     """
-    _, terms, _ = _line_topics(spark, folder, k, algorithm)
+    _, terms, _ = _line_topics(spark, folder, k, algorithm, top=20)
     topic_docs = TP.topic_documents(terms, 20)
     labelled = labelled_tokens(spark, folder)
     weighted = TM.tfidf(labelled, "note_id", "tokens").join(labelled.select("note_id", "label"), "note_id")
