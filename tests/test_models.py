@@ -219,3 +219,28 @@ def test_stream_side_outputs(spark, odd):
         "SELECT count(DISTINCT rating_id) FROM drug_ratings WHERE rating IS NULL OR rating < 0 OR rating > 5"
     ).fetchone()[0]
     assert quarantined == invalid
+
+
+def test_vocabulary_size_and_min_df(spark, small):
+    full = {r["term"]: r for r in TJ.build_vocabulary(spark, small).collect()}
+    capped = TJ.build_vocabulary(spark, small, size=25, min_df=2).collect()
+    assert len(capped) == 25 and sorted(r["term_id"] for r in capped) == list(range(25))
+    eligible = sorted((r for r in full.values() if r["df"] >= 2), key=lambda r: (-r["tf"], r["term"]))[:25]
+    assert [r["term"] for r in sorted(capped, key=lambda r: r["term_id"])] == [r["term"] for r in eligible]
+
+
+def test_class_scoped_idf_and_forest_bins(spark, small):
+    split = M.train_test_split(spark, small).filter("split = 'test'").count()
+    cells = M.tfidf_tree_classifier_evaluation(spark, small, idf_scope="class").collect()
+    assert sum(r["n"] for r in cells) == split
+    forest = M.random_forest_evaluation(spark, small, max_bins=5).collect()
+    assert sum(r["n"] for r in forest) == split
+
+
+def test_recommender_reloads_saved_model(spark, small):
+    path = tempfile.mkdtemp(prefix="als-test-") + "/model"
+    first = sorted(rows_of(RJ.drug_recommendation_report(spark, small, model_path=path)))
+    again = sorted(rows_of(RJ.drug_recommendation_report(spark, small, model_path=path)))
+    assert first == again
+    factors = RJ.drug_rating_factors(spark, small, model_path=path)
+    assert factors.filter(F.size("factors") != 12).count() == 0
