@@ -244,3 +244,45 @@ def test_recommender_reloads_saved_model(spark, small):
     assert first == again
     factors = RJ.drug_rating_factors(spark, small, model_path=path)
     assert factors.filter(F.size("factors") != 12).count() == 0
+
+
+def _stage(spark, table, key, work):
+    """Write a table as three made-up arrival batches; returns a function that
+    copies batch i into the stream's input folder."""
+    src = os.path.join(work, "in")
+    os.makedirs(src)
+    staged = os.path.join(work, "staged")
+    table.withColumn("part", F.pmod(F.col(key), F.lit(3))).write.partitionBy("part").parquet(staged)
+
+    def arrive(i):
+        for f in os.listdir(os.path.join(staged, f"part={i}")):
+            if f.endswith(".parquet"):
+                shutil.copy(os.path.join(staged, f"part={i}", f), os.path.join(src, f"p{i}-{f}"))
+
+    return src, arrive
+
+
+def test_word_count_and_sentiment_streams_resume(spark, small):
+    from corpusloom.plans import annotation as AJ
+    from corpusloom.plans import text as TJ2
+
+    work = tempfile.mkdtemp(prefix="stream-words-")
+    lines = spark.read.parquet(os.path.join(small, "note_lines.parquet"))
+    src, arrive = _stage(spark, lines, "line_id", work)
+    arrive(0)
+    S.count_words(spark, src, f"{work}/counts", f"{work}/ckpt", name=None, max_files=1)
+    arrive(1)
+    arrive(2)
+    S.count_words(spark, src, f"{work}/counts", f"{work}/ckpt", name=None, max_files=1)
+    assert rows_of(S.word_counts(spark, f"{work}/counts")) == sql_rows(small, TJ2.WORD_COUNT_SQL)
+
+    work = tempfile.mkdtemp(prefix="stream-notes-")
+    notes = spark.read.parquet(os.path.join(small, "case_notes.parquet"))
+    src, arrive = _stage(spark, notes, "note_id", work)
+    lexicon = spark.read.parquet(os.path.join(small, "lexicon_terms.parquet"))
+    arrive(0)
+    arrive(1)
+    S.score_notes(spark, src, lexicon, f"{work}/scores", f"{work}/ckpt", name=None, max_files=1)
+    arrive(2)
+    S.score_notes(spark, src, lexicon, f"{work}/scores", f"{work}/ckpt", name=None, max_files=1)
+    assert rows_of(S.scored_notes(spark, f"{work}/scores")) == sql_rows(small, AJ.DOCUMENT_SENTIMENT_SQL)
