@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Note categories of the labelled corpus, in label order (label = position).
 CATEGORIES = (
@@ -32,22 +32,26 @@ SUFFIX_RULE_LIMIT = 1000
 
 
 def shared_dir(spark: SparkSession, *parts: str) -> str:
-    """A path under the cluster's shared checkpoint folder.
+    """A path in storage that all machines of the cluster share.
 
     Jobs that must persist models, change tables or stream checkpoints put
-    them here unless the caller passes an explicit path. The folder comes from
-    the session setting ``spark.checkpoint.dir``; it must be set.
+    them here unless the caller passes an explicit path: in the folder of the
+    session setting ``spark.checkpoint.dir``, or else in the warehouse.
     """
     sc = spark.sparkContext
     base = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
-    if not base:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set: pass explicit output paths or "
-            "configure a shared checkpoint folder for the session"
-        )
+    base = base or spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/corpusloom_files"
     return "/".join([base.rstrip("/"), *parts])
 
 
 def fresh_dir(spark: SparkSession, *parts: str) -> str:
     """A new, unique path under the shared checkpoint folder."""
     return shared_dir(spark, *parts, uuid.uuid4().hex)
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once and kept in shared storage, its lineage cut."""
+    spark = df.sparkSession
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(shared_dir(spark, "checkpoints"))
+    return df.checkpoint(eager=True)

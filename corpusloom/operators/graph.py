@@ -5,34 +5,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from corpusloom.config import checkpointed
+
 
 def least_hops(edges: DataFrame) -> DataFrame:
     """``(src, dst, depth)``: for every pair connected by a path of links, the
     least number of links, by path doubling.
 
-    Each round composes the current table with itself and keeps the least
-    depth per pair, so paths of length up to ``2^k`` are found after ``k``
-    rounds; the search stops at the first round that changes nothing (the
-    table is then closed under composition, so every path is represented at
-    its least length). Cycles cannot make it diverge: pairs are finite and
-    depths only decrease. Each round is checkpointed.
+    Each round extends the pairs that the last round found or shortened by all
+    known pairs, so paths of length up to ``2^k`` are found after ``k`` rounds;
+    it stops when a round changes nothing. Cycles cannot make it diverge:
+    pairs are finite and depths only decrease. Each round is checkpointed.
     """
-    table = edges.select("src", "dst").distinct().withColumn("depth", F.lit(1)).checkpoint(eager=True)
-
-    def signature(t: DataFrame):
-        row = t.agg(F.count(F.lit(1)).alias("n"), F.sum("depth").alias("s")).collect()[0]
-        return row["n"], row["s"]
-
-    seen = signature(table)
-    while True:
-        x, y = table.alias("x"), table.alias("y")
-        longer = x.join(y, F.col("x.dst") == F.col("y.src")).select(
-            F.col("x.src").alias("src"), F.col("y.dst").alias("dst"), (F.col("x.depth") + F.col("y.depth")).alias("depth")
-        )
-        merged = (
-            table.unionByName(longer).groupBy("src", "dst").agg(F.min("depth").alias("depth")).checkpoint(eager=True)
-        )
-        now = signature(merged)
-        if now == seen:
-            return merged
-        table, seen = merged, now
+    table = checkpointed(edges.select("src", "dst").distinct().withColumns({"depth": F.lit(1), "round": F.lit(0)}))
+    done = 0
+    while not table.filter(F.col("round") == done).isEmpty():
+        new, known = table.filter(F.col("round") == done), table
+        pair = F.col("x.src").alias("src"), F.col("y.dst").alias("dst"), (F.col("x.depth") + F.col("y.depth")).alias("depth")
+        met = F.col("x.dst") == F.col("y.src")
+        longer = new.alias("x").join(known.alias("y"), met).select(*pair)
+        longer = longer.unionByName(known.filter(F.col("round") < done).alias("x").join(new.alias("y"), met).select(*pair))
+        done += 1
+        shortest = table.unionByName(longer.withColumn("round", F.lit(done))).groupBy("src", "dst")
+        table = checkpointed(shortest.agg(F.min(F.struct("depth", "round")).alias("best")).select("src", "dst", "best.*"))
+    return table.drop("round")

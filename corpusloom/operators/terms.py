@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from corpusloom.config import checkpointed
 from corpusloom.functions.text import inline_runs, split_on_space, with_run_lengths
 
 
@@ -134,7 +135,7 @@ def dense_index(df: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
         "__local",
         F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33),
     )
-    ranked = ranked.checkpoint(eager=True)
+    ranked = checkpointed(ranked)
     sizes = ranked.groupBy("__pid").agg(F.count(F.lit(1)).alias("__n"))
     before = Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("__pid", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__off"))
