@@ -11,8 +11,9 @@ from __future__ import annotations
 import base64
 import os
 from array import array
+from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
@@ -29,8 +30,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
 
-#: Pieces whose ids each Python worker remembers, and their greatest length.
-CACHED_PIECES, CACHED_LENGTH = 200_000, 48
+#: Parts of texts whose ids each Python worker remembers, and characters encoded at once.
+CACHED_PARTS, BLOCK_CHARS = 600_000, 1 << 20
 
 # Visible ASCII stands for itself; every other byte is moved out of the way of
 # the white space and control characters that sentencepiece treats specially.
@@ -61,48 +62,94 @@ def build_model(ranks: dict[bytes, int]) -> bytes:
     return model.SerializeToString()
 
 
-class _PieceIds(dict):
-    """Ids by piece, encoded on first use."""
+class _Encoder:
+    """Encodes texts, remembering the ids of strings between single spaces.
+
+    No piece reaches over a space that has other than white space on both
+    sides, so the parts of a text between such spaces can be encoded alone.
+    Ids are kept as the bytes of 32-bit numbers, which join quickly.
+    """
 
     def __init__(self, model: bytes):
         self.model = sentencepiece.SentencePieceProcessor(model_proto=model)
-        self.unknown = self.model.unk_id()
-
-    def __missing__(self, piece: str) -> tuple[int, ...]:
-        chars = piece.encode().decode("latin-1").translate(_CHAR_OF)
-        whole = self.model.piece_to_id(chars)
-        ids = (whole,) if whole != self.unknown else tuple(self.model.encode(chars))
-        if len(piece) <= CACHED_LENGTH:
-            if len(self) >= CACHED_PIECES:
-                self.clear()
-            self[piece] = ids
-        return ids
+        self.split = regex.compile(SPLIT_PATTERN)
+        self.parts: dict[str, bytes | None] = {}
+        tokens = [self.model.id_to_piece(i) for i in range(self.model.unk_id())]
+        # Tokens that merging does not arrive at; a piece that is a token still stands for itself.
+        self.unmerged = {t: [i] for i, (t, ids) in enumerate(zip(tokens, self.model.encode(tokens), strict=True)) if ids != [i]}
+
+    def _encoded(self, pieces: list[str], firsts: list[int]) -> list[bytes]:
+        """The ids of runs of pieces; ``firsts`` has where each run begins."""
+        # The byte 0xFF is in no UTF-8 text, so it can separate the pieces while they are mapped.
+        joined = b"\xff".join(map(str.encode, pieces))
+        chars = joined.decode("latin-1").translate(_CHAR_OF).split(chr(_CHAR_OF[0xFF])) if pieces else []
+        ids = self.model.encode(chars, num_threads=1)
+        if self.unmerged:
+            ids = [self.unmerged.get(c, x) for c, x in zip(chars, ids, strict=True)]
+        ends = 4 * np.r_[0, np.cumsum(np.fromiter(map(len, ids), np.int64, len(ids)))]
+        flat = array("i", chain.from_iterable(ids)).tobytes()
+        cuts = ends[[*firsts, len(pieces)]].tolist()
+        return [flat[a:b] for a, b in zip(cuts, cuts[1:], strict=False)]
+
+    def _whole(self, texts: list[str]) -> list[bytes]:
+        pieces = [self.split.findall(x) for x in texts]
+        return self._encoded(list(chain.from_iterable(pieces)), list(accumulate(map(len, pieces[:-1]), initial=0)) if pieces else [])
+
+    def __call__(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text, as the bytes of 32-bit numbers."""
+        if len(self.parts) > CACHED_PARTS:
+            self.parts.clear()
+        split = [x.split(" ") for x in texts]
+        heads = [x.pop(0) for x in split]
+        new = set(chain.from_iterable(split)).difference(self.parts)
+        plain = [x for x in new if x and not x[0].isspace() and not x[-1].isspace()]
+        self.parts.update(dict.fromkeys(new))  # those next to white space stay without ids
+        pieces = self.split.findall("".join(f" {x}" for x in plain))
+        starts = [i for i, x in enumerate(pieces) if x[0] == " "]  # no part has a space inside
+        self.parts.update(zip(plain, self._encoded(pieces, starts), strict=True))
+        out = self._whole(heads)
+        for i, (head, parts) in enumerate(zip(heads, split, strict=True)):
+            try:
+                if parts and head[-1:].isspace():
+                    raise TypeError
+                out[i] += b"".join(map(self.parts.__getitem__, parts))
+            except TypeError:  # a part without ids
+                out[i] = self._whole([texts[i]])[0]
+        return out
 
 
 @lru_cache(maxsize=2)
-def _piece_ids(model: bytes) -> _PieceIds:
-    return _PieceIds(model)
+def _encoder(model: bytes) -> _Encoder:
+    return _Encoder(model)
 
 
 @lru_cache(maxsize=2)
 def _token_bytes(model: bytes) -> list[bytes]:
-    pieces = _piece_ids(model).model
+    pieces = sentencepiece.SentencePieceProcessor(model_proto=model)
     return [pieces.id_to_piece(i).translate(_BYTE_OF).encode("latin-1") for i in range(pieces.unk_id())]
 
 
+def _blocks(texts: pa.Array) -> Iterator[list[str]]:
+    """The texts in blocks of limited length; null texts are empty."""
+    block, size = [], 0
+    for x in texts:
+        block.append(x.as_py() or "")
+        size += len(block[-1])
+        if size >= BLOCK_CHARS:
+            yield block
+            block, size = [], 0
+    yield block
+
+
 def encode(text: Column, model: bytes) -> Column:
     """The token ids (``array<int>``) of a text column; none for null or empty texts."""
-    split = regex.compile(SPLIT_PATTERN)
 
-    @F.arrow_udf("array<int>")
     def ids_of(texts: pa.Array) -> pa.Array:
-        ids, flat, ends = _piece_ids(model), array("i"), [0]
-        for x in texts:
-            flat.extend(chain.from_iterable(map(ids.__getitem__, split.findall(x.as_py() or ""))))
-            ends.append(len(flat))
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(flat, np.int32)))
+        encoded = list(chain.from_iterable(map(_encoder(model), _blocks(texts))))
+        ends = np.cumsum([0, *(len(x) // 4 for x in encoded)], dtype=np.int32)
+        return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(encoded), np.int32)))
 
-    return ids_of(text)
+    return F.arrow_udf(ids_of, "array<int>")(text)
 
 
 def decode(ids: Column, model: bytes) -> Column:
@@ -111,12 +158,12 @@ def decode(ids: Column, model: bytes) -> Column:
     Ids outside the vocabulary are an error.
     """
 
-    @F.arrow_udf("binary")
     def bytes_of(lists: pa.Array) -> pa.Array:
         tokens = _token_bytes(model)
-        return pa.array([b"".join(map(tokens.__getitem__, x.as_py() or ())) for x in lists], pa.binary())
+        lists = (x.values.to_numpy().tolist() if x.is_valid else () for x in lists)
+        return pa.array([b"".join(map(tokens.__getitem__, x)) for x in lists], pa.binary())
 
-    return bytes_of(ids)
+    return F.arrow_udf(bytes_of, "binary")(ids)
 
 
 def tokenize(df: DataFrame, model: bytes, text: str = "text") -> DataFrame:
