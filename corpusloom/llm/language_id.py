@@ -213,7 +213,8 @@ def _identify(model: LanguageModel):
             if size >= _BLOCK_WORDS:
                 label(block)
                 block, size = [], 0
-        label(block)
+        if block:
+            label(block)
         span = pa.struct([("lang", pa.string()), ("start", pa.int32()), ("end", pa.int32())])
         return pa.array(found, pa.struct([("lang", pa.string()), ("score", pa.float64()), ("spans", pa.list_(span))]))
 

@@ -214,8 +214,9 @@ def fit(labelled: DataFrame, text: str = "text", label: str = "toxic", sample_do
     data = np.array(points, np.float64).reshape(-1, 3)
     # Sampling changed the classes' shares; the curve is for the texts as they come.
     kept = [min(1.0, sample_docs / sizes.get(c, 1)) for c in (0, 1)]
-    curve = _fit_curve(data[:, :2], data[:, 2])
-    return ToxicityModel(weights, ordinary, (curve[0] + float(np.log(kept[0] / kept[1])), *curve[1:]))
+    # Where examples of misspellings are few, they count half as much as exact hits.
+    base, exact, more = _fit_curve(np.c_[data[:, 0] + data[:, 1] / 2, data[:, 1]], data[:, 2])
+    return ToxicityModel(weights, ordinary, (base + float(np.log(kept[0] / kept[1])), exact, exact / 2 + more))
 
 
 def score(df: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
