@@ -26,10 +26,6 @@ TRAIN_SHARE = 60
 # longer lists are joined to the exploded tokens instead (see functions.lexicon).
 MAP_LOOKUP_LIMIT = 2000
 
-# Suffix rules are always applied in-row (longest match first); a rule list
-# is a short morphological table, and longer ones are rejected.
-SUFFIX_RULE_LIMIT = 1000
-
 
 def shared_dir(spark: SparkSession, *parts: str) -> str:
     """A path in storage that all machines of the cluster share.

@@ -15,5 +15,12 @@ def kmeans_clusters(vectors: DataFrame, k: int = 20, max_iter: int = 20, seed: i
     return model, model.transform(vectors).withColumn("cluster", F.col("cluster").cast("int"))
 
 
+def cluster_cost(model, assigned: DataFrame, features: str = "counts") -> DataFrame:
+    """``(cost)``: the sum of squared distances to the nearest final centre."""
+    centres = model.clusterCenters()
+    distance = F.udf(lambda x, c: float(x.squared_distance(centres[c])), "double")
+    return assigned.agg(F.coalesce(F.sum(distance(features, "cluster")), F.lit(0.0)).alias("cost"))
+
+
 def cluster_sizes(assigned: DataFrame) -> DataFrame:
     return assigned.groupBy("cluster").agg(F.count(F.lit(1)).alias("n"))

@@ -5,17 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-EDGE_SCHEMA = (
-    "struct<edges: array<struct<rel: string, start: string, end: string, surfaceText: string>>>"
-)
+EDGE_SCHEMA = "struct<rel: string, start: string, end: string, surfaceText: string>"
 
 
 def parse_responses(responses: DataFrame) -> DataFrame:
-    """Add ``edges`` (null when the status is not 200 or the body does not
-    parse as a JSON object with an ``edges`` array)."""
-    parsed = F.from_json(F.col("body"), EDGE_SCHEMA, {"mode": "PERMISSIVE"})
-    ok = (F.col("status") == 200) & F.col("body").isNotNull()
-    return responses.withColumn("edges", F.when(ok, parsed["edges"]))
+    """Add ``edges`` (null when the status is not 200 or the body is anything
+    but one JSON object with an ``edges`` array). Edges that are no objects
+    are left out; the others stay."""
+    # As the only element of an array, a body with more text behind it does not parse.
+    parsed = F.from_json(F.concat(F.lit("["), F.col("body"), F.lit("]")), "array<struct<edges: array<string>>>")
+    edges = F.transform(F.get(parsed, F.lit(0))["edges"], lambda e: F.when(e.startswith("{"), F.from_json(e, EDGE_SCHEMA)))
+    ok = (F.col("status") == 200) & (F.size(parsed) == 1)
+    return responses.withColumn("edges", F.when(ok, F.filter(edges, lambda e: e.isNotNull())))
 
 
 def concept_edges(responses: DataFrame) -> DataFrame:

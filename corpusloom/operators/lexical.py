@@ -120,24 +120,14 @@ def ancestors(
     return own.unionByName(up.join(own.select("word", "synset_id"), ["word", "synset_id"], "left_anti"))
 
 
-# Largest word list paired with itself; the pair list grows with its square.
-PAIR_LIST_LIMIT = 50_000
-
-
 def word_pairs(words: DataFrame) -> DataFrame:
-    """``(a, b)``: all unordered pairs ``a < b`` of a bounded word list.
+    """``(a, b)``: all unordered pairs ``a < b`` of a word list.
 
-    The list (a lexicon list, not corpus data; its size is checked against
-    ``PAIR_LIST_LIMIT``) is gathered into one sorted array and each word is
-    paired with the later ones.
-    """
-    n = words.select("word").distinct().count()
-    if n > PAIR_LIST_LIMIT:
-        raise ValueError(f"{n} words would give {n * (n - 1) // 2} pairs; the limit is {PAIR_LIST_LIMIT} words")
-    every = words.agg(F.sort_array(F.collect_set("word")).alias("all")).scalar()
-    with_all = words.select("word").distinct().withColumn("__all", every)
-    return with_all.select(
-        F.col("word").alias("a"), F.explode(F.filter("__all", lambda x: x > F.col("word"))).alias("b")
+    Meant for lexicon lists: the result grows with the square of the list,
+    and is dealt over the cluster."""
+    every = words.select("word").distinct()
+    return every.alias("x").join(every.alias("y"), F.col("x.word") < F.col("y.word")).select(
+        F.col("x.word").alias("a"), F.col("y.word").alias("b")
     )
 
 

@@ -102,12 +102,12 @@ def recommended_genres(recs: DataFrame, genres: DataFrame) -> DataFrame:
 
 
 def genre_match_share(user_genres: DataFrame, classes: DataFrame) -> DataFrame:
-    """``(user_id, matched, percent)``: how many of the topic classes (a small
-    table with column ``category``) are among the user's genres, whole-string
-    and case-sensitive."""
-    class_list = classes.agg(F.sort_array(F.collect_set("category")).alias("c")).scalar()
+    """``(user_id, matched, percent)``: how many topics have a class that is
+    among the user's genres, whole-string and case-sensitive. ``classes`` is a
+    small table with a ``category`` for each topic; topics may share one."""
+    class_list = classes.agg(F.sort_array(F.collect_list("category")).alias("c")).scalar()
     df = user_genres.withColumn("__classes", class_list)
-    matched = F.size(F.array_intersect(F.col("__classes"), F.col("genres")))
+    matched = F.size(F.filter("__classes", lambda c: F.array_contains("genres", c)))
     k = F.size(F.col("__classes"))
     return df.select(
         "user_id",
@@ -135,11 +135,12 @@ def als_input(ratings: DataFrame) -> DataFrame:
 
 
 def fit_als(
-    ratings: DataFrame, rank: int = 12, max_iter: int = 20, reg: float = 0.1, seed: int = 42
+    ratings: DataFrame, rank: int = 12, max_iter: int = 20, reg: float = 0.1, seed: int = 42, blocks: int | None = None
 ) -> ALSModel:
-    """Explicit-feedback matrix factorisation of ``(user_id, drug_id, rating)``."""
+    """Explicit-feedback matrix factorisation of ``(user_id, drug_id, rating)``,
+    in as many blocks as the cluster runs tasks unless ``blocks`` is given."""
     data = als_input(ratings)
-    blocks = max(1, min(10, ratings.sparkSession.sparkContext.defaultParallelism))
+    blocks = blocks or ratings.sparkSession.sparkContext.defaultParallelism
     als = ALS(
         rank=rank,
         maxIter=max_iter,

@@ -141,7 +141,7 @@ def dense_index(df: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
     offsets = sizes.select("__pid", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__off"))
     return (
         ranked.join(F.broadcast(offsets), "__pid")
-        .withColumn(name, (F.col("__off") + F.col("__local")).cast("int"))
+        .withColumn(name, F.col("__off") + F.col("__local"))
         .drop("__pid", "__local", "__off")
     )
 
@@ -160,7 +160,7 @@ def build_vocabulary(
     if size is not None:
         stats = stats.orderBy(F.col("tf").desc(), F.col("term").asc()).limit(size)
     return dense_index(stats, [F.col("tf").desc(), F.col("term").asc()], "term_id").select(
-        "term", "term_id", "tf", "df"
+        "term", F.col("term_id").cast("int"), "tf", "df"
     )
 
 

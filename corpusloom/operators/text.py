@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from corpusloom.config import SUFFIX_RULE_LIMIT
 from corpusloom.functions import text as T
 from corpusloom.functions.lexicon import Lexicon, map_tokens_by_join, resolve_lemma
 
@@ -61,8 +60,6 @@ def lemmatize(
     """Base form of every token, in order: the lemma list's entry (lowest
     entry_id), else the longest suffix rule leaving three characters, else
     the token itself. Matching is exact (case-sensitive)."""
-    if lexicon.size("suffix") > SUFFIX_RULE_LIMIT:
-        raise ValueError("suffix list is longer than the lookup limit; suffix rules must stay small")
     rules = lexicon.suffix_rules()
     if lexicon.fits_map("lemma"):
         return df.withColumn(

@@ -210,8 +210,7 @@ def document_cluster_report(
     full = full.select("path", F.col("body").alias("text"), "vector", "cluster")
     write_cluster_report(full, f"{out_dir}/report")
     KM.cluster_sizes(assigned).write.mode("overwrite").parquet(f"{out_dir}/sizes")
-    cost = spark.createDataFrame([(float(model.summary.trainingCost),)], "cost double")
-    cost.write.mode("overwrite").parquet(f"{out_dir}/cost")
+    KM.cluster_cost(model, assigned).write.mode("overwrite").parquet(f"{out_dir}/cost")
     return assigned.select("note_id", "cluster")
 
 

@@ -35,17 +35,6 @@ def write_topic_report(topic_terms: DataFrame, path: str) -> None:
 
 
 def write_cluster_report(assigned: DataFrame, path: str) -> None:
-    """One ``;``-separated line per document: path, text, sparse count vector
-    (JSON object of term to count, column ``vector``) and cluster."""
-    (
-        assigned.select(
-            "path",
-            "text",
-            "vector",
-            F.col("cluster").cast("string").alias("cluster"),
-        )
-        .write.mode("overwrite")
-        .option("sep", ";")
-        .option("escape", '"')
-        .csv(path)
-    )
+    """One JSON object a line for each document: path, text, sparse count
+    vector (JSON object of term to count, column ``vector``) and cluster."""
+    assigned.select("path", "text", "vector", "cluster").write.mode("overwrite").json(path)

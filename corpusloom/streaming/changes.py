@@ -22,10 +22,10 @@ def table_stream(
     spark: SparkSession, source: str, schema: StructType, name: str | None = None, max_files: int | None = None
 ) -> DataFrame:
     """Parquet files arriving in ``source`` as a stream. ``name`` restricts the
-    stream to ``<name>.parquet`` files (one table of a shared folder)."""
+    stream to the table ``<name>.parquet``, a file or a folder of files."""
     reader = spark.readStream.schema(schema)
-    if name is not None:
-        reader = reader.option("pathGlobFilter", f"{name}.parquet")
+    if name is not None:  # as a pattern, the path may be either
+        source = f"{source.rstrip('/')}/{name}.parque[t]"
     if max_files is not None:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.parquet(source)

@@ -68,11 +68,18 @@ def current_ratings(spark: SparkSession, table: str) -> DataFrame:
     return latest.select("user_id", "drug_id", "e.rating", "e.rated_at", "e.rating_id").filter(F.col("rating") > 0)
 
 
+def store_current_ratings(spark: SparkSession, changes: str, table: str) -> DataFrame:
+    """Compact the changes so far into ``table``, one row per user and drug, and read it."""
+    current = current_ratings(spark, changes)
+    current.write.mode("overwrite").parquet(table)
+    return spark.read.schema(current.schema).parquet(table)
+
+
 def rating_stream_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """Run the upsert stream over the rating table and return the current table."""
+    """Run the upsert stream over the rating table and return the stored current table."""
     run = fresh_dir(spark, "streams", "rating_upsert")
-    upsert_ratings(spark, folder, f"{run}/current", f"{run}/quarantine", f"{run}/checkpoint")
-    return current_ratings(spark, f"{run}/current")
+    upsert_ratings(spark, folder, f"{run}/changes", f"{run}/quarantine", f"{run}/checkpoint")
+    return store_current_ratings(spark, f"{run}/changes", f"{run}/current")
 
 
 # -- running word counts ---------------------------------------------------------------
@@ -117,8 +124,8 @@ def streaming_word_count(spark: SparkSession, folder: str) -> DataFrame:
 
 # -- daily rating statistics ----------------------------------------------------------------
 
-STATS_SCHEMA = "drug_id long, day date, n long, total double, lo double, hi double, batch int"
-LATE_SCHEMA = "day date, n long, batch int"
+EVENT_SCHEMA = "rating_id long, drug_id long, day date, rating double, batch int"
+LATE_SCHEMA = "rating_id long, day date, batch int"
 
 
 def daily_rating_stats(
@@ -132,55 +139,41 @@ def daily_rating_stats(
     max_delay_days: int = 7,
     once: bool = True,
 ):
-    """Stream rating events into per-drug, per-day statistics.
+    """Stream rating events into the table behind the per-drug, per-day statistics.
 
-    Replays are dropped by ``rating_id`` within a watermark on arrival time
-    (events arrive in arrival order, so originals are never behind it).
-    Events received more than ``max_delay_days`` after they happened are
-    counted per day in ``late_table`` instead. Each batch writes mergeable
-    partial aggregates (count, sum, min, max).
+    The valid events of each batch are kept with their UTC day. Replays are
+    dropped when the statistics are read, so files may arrive in any order and
+    the stream holds no state. Events received more than ``max_delay_days``
+    after they happened go to ``late_table`` instead.
     """
     schema = read_table(spark, source, name).schema if name else spark.read.parquet(source).schema
-    events = (
-        table_stream(spark, source, schema, name, max_files)
-        .withWatermark("received_at", "1 day")
-        .dropDuplicatesWithinWatermark(["rating_id"])
-    )
+    events = table_stream(spark, source, schema, name, max_files)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        day = F.to_date(F.col("rated_at"))
-        late = (F.col("received_at").cast("long") - F.col("rated_at").cast("long")) > max_delay_days * 86400
-        tagged = batch.withColumn("day", day).withColumn("late", late)
-        write_batch(
-            tagged.filter("late").groupBy("day").agg(F.count(F.lit(1)).alias("n")), late_table, batch_id
-        )
-        counted = tagged.filter(~F.col("late") & (F.col("rating") > 0) & (F.col("rating") <= 5))
-        write_batch(
-            counted.groupBy("drug_id", "day").agg(
-                F.count(F.lit(1)).alias("n"),
-                F.sum("rating").alias("total"),
-                F.min("rating").alias("lo"),
-                F.max("rating").alias("hi"),
-            ),
-            table,
-            batch_id,
-        )
+        happened, received = F.unix_micros("rated_at"), F.unix_micros("received_at")
+        day = F.date_from_unix_date(F.floor(happened / 86_400_000_000).cast("int"))
+        late = received - happened > max_delay_days * 86_400_000_000
+        events = batch.withColumns({"day": day, "late": late}).dropDuplicates(["rating_id"])
+        write_batch(events.filter("late").select("rating_id", "day"), late_table, batch_id)
+        counted = events.filter(~F.col("late") & (F.col("rating") > 0) & (F.col("rating") <= 5))
+        write_batch(counted.select("rating_id", "drug_id", "day", "rating"), table, batch_id)
 
     return run_available(events, handle, checkpoint, once)
 
 
 def daily_stats(spark: SparkSession, table: str) -> DataFrame:
-    parts = read_changes(spark, table, STATS_SCHEMA)
-    merged = parts.groupBy("drug_id", "day").agg(
-        F.sum("n").alias("n"), F.sum("total").alias("total"), F.min("lo").alias("min_rating"), F.max("hi").alias("max_rating")
-    )
-    return merged.select(
-        "drug_id", "day", "n", (F.col("total") / F.col("n")).alias("avg_rating"), "min_rating", "max_rating"
+    events = read_changes(spark, table, EVENT_SCHEMA).dropDuplicates(["rating_id"])
+    return events.groupBy("drug_id", "day").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.avg("rating").alias("avg_rating"),
+        F.min("rating").alias("min_rating"),
+        F.max("rating").alias("max_rating"),
     )
 
 
 def late_events(spark: SparkSession, late_table: str) -> DataFrame:
-    return read_changes(spark, late_table, LATE_SCHEMA).groupBy("day").agg(F.sum("n").alias("n"))
+    events = read_changes(spark, late_table, LATE_SCHEMA).dropDuplicates(["rating_id"])
+    return events.groupBy("day").agg(F.count(F.lit(1)).alias("n"))
 
 
 def daily_drug_rating_stats(spark: SparkSession, folder: str) -> DataFrame:

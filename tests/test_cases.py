@@ -228,3 +228,51 @@ def test_owl_export_parses_and_round_trips(spark):
     assert sorted(seen) == sorted(r[0] for r in rows)
     text = " ".join(d["document"] for d in docs)
     assert "#Drug%20A%26B" in text and "A &lt;care&gt; &amp; more" in text
+
+
+def test_topics_of_one_class_count_separately(spark):
+    genres = spark.createDataFrame([(1, ["A", "C"])], "user_id long, genres array<string>")
+    topics = spark.createDataFrame([("A",), ("A",), ("B",)], "category string")
+    row = R.genre_match_share(genres, topics).first()
+    assert (row["matched"], round(row["percent"], 1)) == (2, 66.7)
+
+
+def test_terms_that_a_class_lacks_cost_it_the_smoothing(spark):
+    docs = spark.createDataFrame([(1, 0), (2, 1)], "note_id long, label int")
+    terms = spark.createDataFrame([(1, "a", 1), (1, "b", 1), (2, "b", 9)], "note_id long, term string, w int")
+    asked = spark.createDataFrame([(3, 0)], "note_id long, label int")
+    words = spark.createDataFrame([(3, "a", 1), (3, "b", 1)], "note_id long, term string, w int")
+    assert K.naive_bayes(docs, terms, asked, words, smoothing=0.001).first()["prediction"] == 0
+
+
+def test_only_whole_json_objects_are_responses(spark):
+    from corpusloom.operators.concepts import parse_responses
+
+    edge = '{"rel": "r", "start": "s", "end": "e"}'
+    bodies = [f'{{"edges": [{edge}, 5, null]}}', f'{{"edges": [{edge}]}} more', f'{{"edges": [{edge}]', "[]", None]
+    df = spark.createDataFrame([(i, 200, b) for i, b in enumerate(bodies)], "n int, status int, body string")
+    found = [r["edges"] for r in parse_responses(df).orderBy("n").collect()]
+    assert [x["start"] for x in found[0]] == ["s"]
+    assert found[1:] == [None] * 4
+
+
+def test_infinite_ratings_are_quarantined(spark):
+    from corpusloom.sources.ratings import parse_rating_lines
+
+    df = spark.createDataFrame([(1, f"1::2::{'9' * 400}::0::x"), (2, "1::2::4.5::0::x")], "line_id long, line string")
+    parsed, quarantine = parse_rating_lines(df)
+    assert [r["line_id"] for r in parsed.collect()] == [2] and [r["line_id"] for r in quarantine.collect()] == [1]
+
+
+def test_streams_read_tables_stored_as_folders_in_any_order(spark, odd, tmp_path):
+    from corpusloom.streaming import jobs
+
+    ratings = spark.read.parquet(f"{odd}/drug_ratings.parquet")
+    ratings.repartitionByRange(3, F.desc("received_at")).write.parquet(str(tmp_path / "drug_ratings.parquet"))
+
+    def rows(folder: str) -> set:
+        return {(r.drug_id, str(r.day), r.n, round(r.avg_rating, 9)) for r in jobs.daily_drug_rating_stats(spark, folder).collect()}
+
+    assert rows(str(tmp_path)) == rows(odd) != set()
+    pairs = [tuple(r) for r in jobs.rating_stream_upsert(spark, str(tmp_path)).select("user_id", "drug_id").collect()]
+    assert len(pairs) == len(set(pairs)) > 0
