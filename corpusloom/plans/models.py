@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -97,12 +99,27 @@ def random_forest_evaluation(spark: SparkSession, folder: str, max_bins: int = 3
     return K.confusion_matrix(_tree_predictions(spark, folder, True, max_bins), CATEGORIES)
 
 
-def tfidf_tree_classifier_evaluation(spark: SparkSession, folder: str, idf_scope: str = "corpus") -> DataFrame:
+def _tfidf_tree_predictions(spark: SparkSession, folder: str, idf_scope: str = "corpus") -> DataFrame:
     corpus = split_corpus(spark, folder)
     vec = K.tfidf_features(corpus, "tokens", idf_scope).persist()
     model = K.fit_tree(vec.filter(F.col("split") == "train"))
-    preds = K.predict(model, vec.filter(F.col("split") == "test"), "note_id")
-    return K.confusion_matrix(preds, CATEGORIES)
+    return K.predict(model, vec.filter(F.col("split") == "test"), "note_id")
+
+
+def tfidf_tree_classifier_evaluation(spark: SparkSession, folder: str, idf_scope: str = "corpus") -> DataFrame:
+    return K.confusion_matrix(_tfidf_tree_predictions(spark, folder, idf_scope), CATEGORIES)
+
+
+def classifier_accuracy_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """``(classifier, n_test, n_correct, accuracy)``: the four note classifiers on the same test notes."""
+    predictions = {
+        "naive_bayes": _nb_predictions(split_corpus(spark, folder).persist()),
+        "decision_tree": _tree_predictions(spark, folder, False),
+        "random_forest": _tree_predictions(spark, folder, True),
+        "tfidf_tree": _tfidf_tree_predictions(spark, folder),
+    }
+    rows = [K.accuracy(x).select(F.lit(name).alias("classifier"), F.col("n").alias("n_test"), "n_correct", "accuracy") for name, x in predictions.items()]
+    return reduce(DataFrame.unionByName, rows)
 
 
 # -- stand-in word vectors ---------------------------------------------------------

@@ -286,3 +286,23 @@ def test_word_count_and_sentiment_streams_resume(spark, small):
     arrive(2)
     S.score_notes(spark, src, lexicon, f"{work}/scores", f"{work}/ckpt", name=None, max_files=1)
     assert rows_of(S.scored_notes(spark, f"{work}/scores")) == sql_rows(small, AJ.DOCUMENT_SENTIMENT_SQL)
+
+
+def test_accuracies_equal_those_of_the_confusion_matrices(spark, small):
+    """Two fits of a tree may differ, so each is compared with the matrix of its own predictions."""
+    from corpusloom.operators import classify
+    from corpusloom.plans import models
+
+    predictions = {
+        "decision_tree": models._tree_predictions(spark, small, False).persist(),
+        "tfidf_tree": models._tfidf_tree_predictions(spark, small).persist(),
+    }
+    for table in predictions.values():
+        row, cells = classify.accuracy(table).first(), classify.confusion_matrix(table, models.CATEGORIES).collect()
+        assert row["n"] == sum(c["n"] for c in cells)
+        assert row["n_correct"] == sum(c["n"] for c in cells if c["actual"] == c["predicted"])
+    found = {r["classifier"]: r for r in models.classifier_accuracy_comparison(spark, small).collect()}
+    assert set(found) == {"naive_bayes", "decision_tree", "random_forest", "tfidf_tree"}
+    assert len({r["n_test"] for r in found.values()}) == 1
+    exact = models.naive_bayes_evaluation(spark, small).filter("actual = predicted").groupBy().sum("n").first()[0]
+    assert found["naive_bayes"]["n_correct"] == exact
