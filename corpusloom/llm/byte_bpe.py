@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2 as model_pb2
 
+from corpusloom.llm.common import unused
 from corpusloom.sources.tables import read_table
 
 #: Cuts a text into the pieces that are encoded separately.
@@ -141,13 +142,23 @@ def _blocks(texts: pa.Array) -> Iterator[list[str]]:
     yield block
 
 
+def _encoded(texts: pa.Array, model: bytes) -> pa.Array:
+    ids = list(chain.from_iterable(map(_encoder(model), _blocks(texts))))
+    ends = np.cumsum([0, *(len(x) // 4 for x in ids)], dtype=np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(ids), np.int32)))
+
+
+def _decoded(ids: pa.Array, model: bytes) -> pa.Array:
+    tokens = _token_bytes(model)
+    lists = (x.values.to_numpy().tolist() if x.is_valid else () for x in ids)
+    return pa.array([b"".join(map(tokens.__getitem__, x)) for x in lists], pa.binary())
+
+
 def encode(text: Column, model: bytes) -> Column:
     """The token ids (``array<int>``) of a text column; none for null or empty texts."""
 
     def ids_of(texts: pa.Array) -> pa.Array:
-        encoded = list(chain.from_iterable(map(_encoder(model), _blocks(texts))))
-        ends = np.cumsum([0, *(len(x) // 4 for x in encoded)], dtype=np.int32)
-        return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(encoded), np.int32)))
+        return _encoded(texts, model)
 
     return F.arrow_udf(ids_of, "array<int>")(text)
 
@@ -159,9 +170,7 @@ def decode(ids: Column, model: bytes) -> Column:
     """
 
     def bytes_of(lists: pa.Array) -> pa.Array:
-        tokens = _token_bytes(model)
-        lists = (x.values.to_numpy().tolist() if x.is_valid else () for x in lists)
-        return pa.array([b"".join(map(tokens.__getitem__, x)) for x in lists], pa.binary())
+        return _decoded(lists, model)
 
     return F.arrow_udf(bytes_of, "binary")(ids)
 
@@ -171,7 +180,14 @@ def tokenize(df: DataFrame, model: bytes, text: str = "text") -> DataFrame:
 
     Columns of these names are replaced; all rows stay, repeated ones too.
     """
-    return df.withColumn("token_ids", encode(F.col(text), model)).withColumn("decoded", decode(F.col("token_ids"), model))
+
+    def both(texts: pa.Array) -> pa.Array:  # one function, as Spark would encode again to decode
+        ids = _encoded(texts, model)
+        return pa.StructArray.from_arrays([ids, _decoded(ids, model)], ["token_ids", "decoded"])
+
+    found = unused(df, "found")
+    out = df.withColumn(found, F.arrow_udf(both, "struct<token_ids: array<int>, decoded: binary>")(F.col(text)))
+    return out.withColumns({x: F.col(found)[x] for x in ("token_ids", "decoded")}).drop(found)
 
 
 def default_model() -> bytes:
