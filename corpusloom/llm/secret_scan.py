@@ -40,10 +40,11 @@ CLASSES = (
 )
 
 #: Candidates that are no secrets: UUIDs, dates, paths of plain words, and stand-ins.
+#: Possessive repeats (``++``) keep long paths from overflowing the stack.
 ALLOWED = (
     r"^[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}$",
     r"^[0-9]{4}-[0-9]{2}-[0-9]{2}",
-    r"^/?([A-Za-z]+|[0-9]+)([/_=-]+([A-Za-z]+|[0-9]+))+/?$",
+    r"^/?([A-Za-z]++|[0-9]++)([/_=-]++([A-Za-z]++|[0-9]++))++/?$",
     r"(?i)example|sample|dummy|placeholder|xxxx",
 )
 
@@ -69,26 +70,25 @@ def highest_entropy(value: Column) -> Column:
     def part(n: Column) -> Column:
         return F.when(n > 1, n * F.log2(n.cast("double"))).otherwise(0.0)
 
-    def step(state: Column, i: Column) -> Column:
-        counts, chars = state["counts"], state["chars"]
-        enters = F.instr(F.lit(ALPHABET), chars[i])
-        leaves = F.when(i >= WINDOW, F.instr(F.lit(ALPHABET), chars[i - WINDOW])).otherwise(0)
+    def step(state: Column, move: Column) -> Column:
+        counts, enters, leaves = state["counts"], move["enters"], move["leaves"]
         old = F.when(leaves > 0, counts[leaves - 1]).otherwise(0)
         new = counts[enters - 1] - (enters == leaves).cast("int")
         total = state["total"] - part(old) + part(old - 1) + part(new + 1) - part(new)
         after = F.transform(counts, lambda n, j: n + (j + 1 == enters).cast("int") - (j + 1 == leaves).cast("int"))
-        entropy = F.when(i >= WINDOW - 1, math.log2(WINDOW) - total / WINDOW).otherwise(0.0)
-        return F.struct(
-            after.alias("counts"), total.alias("total"), F.greatest(state["best"], entropy).alias("best"), chars.alias("chars")
-        )
+        seen = state["seen"] + 1
+        entropy = F.when(seen >= WINDOW, math.log2(WINDOW) - total / WINDOW).otherwise(0.0)
+        return F.struct(after.alias("counts"), total.alias("total"), F.greatest(state["best"], entropy).alias("best"), seen.alias("seen"))
 
     start = F.struct(
-        F.array_repeat(F.lit(0), len(ALPHABET)).alias("counts"),
-        F.lit(0.0).alias("total"),
-        F.lit(0.0).alias("best"),
-        F.split(value, "").alias("chars"),
+        F.array_repeat(F.lit(0), len(ALPHABET)).alias("counts"), F.lit(0.0).alias("total"), F.lit(0.0).alias("best"), F.lit(0).alias("seen")
     )
-    return F.aggregate(F.sequence(F.lit(0), F.length(value) - 1), start, step, lambda s: s["best"])
+    # Places in the alphabet, from 1; 0 leaves while the window fills. The state is
+    # copied at each step, so it holds nothing that grows with the string.
+    enters = F.transform(F.split(value, ""), lambda c: F.instr(F.lit(ALPHABET), c))
+    leaves = F.concat(F.array_repeat(F.lit(0), WINDOW), enters)
+    moves = F.zip_with(enters, F.slice(leaves, 1, F.length(value)), lambda x, y: F.struct(x.alias("enters"), y.alias("leaves")))
+    return F.aggregate(moves, start, step, lambda s: s["best"])
 
 
 def _looks_random(value: Column) -> Column:
