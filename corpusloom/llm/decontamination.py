@@ -148,8 +148,8 @@ def find_leaks(
     document's words at the same distances. Items under five words are phrases
     that clean texts hold too; they are never reported, nor are null texts,
     documents without an id, and items without one. Rows that share a document
-    id are read as separate texts; each pair of ids is reported once, at its
-    best place.
+    or item id are read as separate texts; each pair of ids is reported once,
+    at its best place.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text).alias("text")).filter("id is not null and text is not null")
     items = benchmark.select(F.col(item_id).alias("id"), F.col(item_text).alias("text"))
@@ -162,7 +162,7 @@ def find_leaks(
         .groupBy(F.col("d.id"), F.col("b.id").alias("item"))
         .agg(F.collect_set(F.col("d.start") - F.col("b.start")).alias("shifts"))
     )
-    passages = items.groupBy(F.col("id").alias("item")).agg(F.min("text").alias("passage"))
+    passages = items.select(F.col("id").alias("item"), F.col("text").alias("passage")).distinct()
     candidates = stored(
         places.join(passages, "item")
         .groupBy("id")

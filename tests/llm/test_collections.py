@@ -121,7 +121,7 @@ def test_benchmark_items_are_found_with_words_replaced(spark):
         docs[2][at] = "replaced"
     docs[4][:0] = items[3][:8]  # too little of the item
     rows = [(i, " ".join(t).upper() if i == 1 else ", ".join(t)) for i, t in docs.items()] + [(20, None), (21, ""), (None, " ".join(items[2]))]
-    benchmark = spark.createDataFrame([*((i, " ".join(t)) for i, t in items.items()), (None, "x"), (30, None)], "item_id long, text string")
+    benchmark = spark.createDataFrame([*((i, " ".join(t)) for i, t in items.items()), (3, " ".join(words[:30])), (None, "x"), (30, None)], "item_id long, text string")
     df = spark.createDataFrame(rows, "doc_id long, text string").withColumn("seed", F.lit(1))
     found = decontamination.find_leaks(df, benchmark).collect()
     assert {(r.doc_id, r.item_id) for r in found} == {(0, 0), (1, 1), (2, 2), (3, 3)}
