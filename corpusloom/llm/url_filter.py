@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corpusloom.llm.common import stored, unused
@@ -68,10 +68,11 @@ def _template_tree(urls: DataFrame) -> DataFrame:
     tree = stored(urls.groupBy("host", "shape").agg(blocked.alias("blocked"), labelled.alias("labelled")))
     tree = tree.withColumn("template", F.lit(""))
     for depth in range(DEPTH):
-        segment, siblings = F.get("shape", F.lit(depth)), Window.partitionBy("host", "template")
-        named = F.when(F.size(F.collect_set(segment).over(siblings)) > MAX_BRANCHES, "*").otherwise(segment)
+        segment = F.get("shape", F.lit(depth))
+        branches = tree.groupBy("host", "template").agg(F.count_distinct(segment).alias("branches"))
+        named = F.when(F.col("branches") > MAX_BRANCHES, "*").otherwise(segment)
         below = F.when(segment.isNull(), F.col("template")).otherwise(F.concat("template", F.lit("/"), named))
-        tree = tree.withColumn("template", below)
+        tree = tree.join(branches, ["host", "template"]).withColumn("template", below).drop("branches")
     tree = stored(tree)
 
     # A template's share over all hosts stands in where its own host has no examples.
@@ -81,13 +82,14 @@ def _template_tree(urls: DataFrame) -> DataFrame:
     everywhere = everywhere.select("template", ((F.col("b") + SMOOTHING * overall) / (F.col("n") + SMOOTHING)).alias("share"))
     tree = tree.join(everywhere, "template")
     for depth in range(DEPTH + 1):
-        branch = Window.partitionBy("host", F.substring_index("template", "/", depth + 1))
-        tree = tree.withColumns({"b": F.sum("blocked").over(branch), "n": F.sum("labelled").over(branch)})
+        tree = tree.withColumn("branch", F.substring_index("template", "/", depth + 1))
+        examples = tree.groupBy("host", "branch").agg(F.sum("blocked").alias("b"), F.sum("labelled").alias("n"))
+        tree = tree.join(examples, ["host", "branch"])
         own, parent = F.try_divide("b", "n"), F.col("share")
         error = F.sqrt(parent * (1 - parent) / F.greatest("n", F.lit(1)))
         apart = (F.col("n") > 0) & (F.abs(own - parent) > SEPARATION * error)
         smoothed = (F.col("b") + SMOOTHING * parent) / (F.col("n") + SMOOTHING)
-        tree = tree.withColumn("share", F.when(apart, smoothed).otherwise(parent)).drop("b", "n")
+        tree = tree.withColumn("share", F.when(apart, smoothed).otherwise(parent)).drop("branch", "b", "n")
     return stored(tree.select("host", "shape", "template", "share"))
 
 
