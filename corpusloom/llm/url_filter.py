@@ -72,8 +72,8 @@ def _template_tree(urls: DataFrame) -> DataFrame:
         branches = tree.groupBy("host", "template").agg(F.count_distinct(segment).alias("branches"))
         named = F.when(F.col("branches") > MAX_BRANCHES, "*").otherwise(segment)
         below = F.when(segment.isNull(), F.col("template")).otherwise(F.concat("template", F.lit("/"), named))
-        tree = tree.join(branches, ["host", "template"]).withColumn("template", below).drop("branches")
-    tree = stored(tree)
+        # Each level reads the one above twice, so it is stored.
+        tree = stored(tree.join(branches, ["host", "template"]).withColumn("template", below).drop("branches"))
 
     # A template's share over all hosts stands in where its own host has no examples.
     total = tree.agg(F.sum("blocked").alias("b"), F.sum("labelled").alias("n")).first()
@@ -89,8 +89,8 @@ def _template_tree(urls: DataFrame) -> DataFrame:
         error = F.sqrt(parent * (1 - parent) / F.greatest("n", F.lit(1)))
         apart = (F.col("n") > 0) & (F.abs(own - parent) > SEPARATION * error)
         smoothed = (F.col("b") + SMOOTHING * parent) / (F.col("n") + SMOOTHING)
-        tree = tree.withColumn("share", F.when(apart, smoothed).otherwise(parent)).drop("branch", "b", "n")
-    return stored(tree.select("host", "shape", "template", "share"))
+        tree = stored(tree.withColumn("share", F.when(apart, smoothed).otherwise(parent)).drop("branch", "b", "n"))
+    return tree.select("host", "shape", "template", "share")
 
 
 def judge_urls(df: DataFrame, url: str = "url", rules: Sequence[Rule] = RULES) -> DataFrame:
