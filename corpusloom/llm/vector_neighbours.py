@@ -2,8 +2,8 @@
 
 The distinct vectors are dealt into shards and each shard builds its own
 graph. Every vector is searched in every shard; many searches walk a graph at
-once as array operations. Beams are widened for a search whose beam is full of
-links, and for a whole task until an audit against exact comparisons passes.
+once as array operations. A search whose beam is full of links compares all
+vectors of the shard instead, and so does a task whose graph fails an audit.
 """
 
 from __future__ import annotations
@@ -25,13 +25,14 @@ MIN_COSINE = 0.9
 #: Vectors of a shard at most (in expectation), and shards at least.
 SHARD_VECTORS, MIN_SHARDS = 100_000, 3
 
-#: Neighbours of a node on the lowest level (half as many above), and the first width of a beam.
+#: Neighbours of a node on the lowest level (half as many above), and the width of a beam.
 NEIGHBOURS, BEAM = 24, 48
 
-#: Searches that an audit repeats exactly, and the share of their links that it must find.
+#: Searches with links that an audit needs, and the share of their links that the graph must find.
 AUDITED, MIN_RECALL = 64, 0.98
 
-_TOGETHER = 512
+#: Searches that are compared exactly at once, and cosines held at once.
+_TOGETHER, _COSINES = 512, 1 << 24
 _EXPANDED = 3
 
 
@@ -137,21 +138,63 @@ class SmallWorldGraph:
             active = active[open_[active].any(axis=1)]
         return ids, close
 
-    def links_of(self, queries: np.ndarray, min_cosine: float, beam: int) -> tuple[np.ndarray, np.ndarray]:
+    def links_of(self, queries: np.ndarray, min_cosine: float) -> tuple[np.ndarray, np.ndarray]:
         """Pairs ``(query, node)`` with at least this cosine, as far as the search finds them."""
-        exact, pairs = queries, []
-        rough = min_cosine - 1e-5
-        todo = [(beam, x) for x in np.array_split(np.arange(len(queries)), 1 + len(queries) // _TOGETHER)]
-        while todo:
-            beam, part = todo.pop()
-            ids, close = self.search(exact[part].astype(np.float32), min(beam, len(self.vectors)))
-            full = (close >= rough).all(axis=1) & (beam < len(self.vectors))
-            if full.any():
-                todo += [(2 * beam, x) for x in np.array_split(part[full], 1 + int(full.sum()) * beam // (_TOGETHER * BEAM))]
-            row, column = np.nonzero((close >= rough) & ~full[:, None])
+        pairs = []
+        for part in np.array_split(np.arange(len(queries)), 1 + len(queries) // _TOGETHER):
+            ids, close = self.search(queries[part].astype(np.float32), min(BEAM, len(self.vectors)))
+            near = close >= min_cosine - 1e-5
+            full = near.all(axis=1)
+            row, column = np.nonzero(near & ~full[:, None])
             pairs.append((part[row], ids[row, column]))
+            row, node = self.exact_links_of(queries[part[full]], min_cosine)
+            pairs.append((part[full][row], node))
         return tuple(np.concatenate(x) for x in zip(*pairs, strict=True))
 
+    def exact_links_of(self, queries: np.ndarray, min_cosine: float) -> tuple[np.ndarray, np.ndarray]:
+        """All pairs ``(query, node)`` with at least this cosine, by comparing every query with every node."""
+        pairs = []
+        for part in np.array_split(np.arange(len(queries)), 1 + len(queries) * len(self.vectors) // _COSINES):
+            row, node = np.nonzero(queries[part].astype(np.float32) @ self.vectors.T >= min_cosine - 1e-5)
+            pairs.append((part[row], node))
+        return tuple(np.concatenate(x) for x in zip(*pairs, strict=True))
+
+
+def _recall(found: np.ndarray, true: np.ndarray) -> float:
+    """The mean share of links found, over searches or over groups of linked vectors, whichever is lower.
+
+    A group has about as many searches as each of them has links, so a search
+    counts for the inverse of its links there, and large groups do not hide
+    what is missed in small ones.
+    """
+    share = np.minimum(found / true, 1)
+    return min(share.mean(), np.average(share, weights=1 / true))
+
+
+def _audited_links(graph: SmallWorldGraph, asked: np.ndarray, own: np.ndarray, ids: np.ndarray, min_cosine: float) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs ``(query, node)`` with at least this cosine; ``own`` and ``ids`` are the ids of queries and nodes.
+
+    Random queries are compared exactly until enough of them have links to
+    others. The graph serves the remaining ones if it finds those links too.
+    """
+    order = np.random.default_rng(1).permutation(len(asked))
+    pairs, true, done = [], np.zeros(len(asked), np.int64), 0
+    while done < len(order) and np.count_nonzero(true) < AUDITED:
+        part = order[done : done + _TOGETHER]
+        row, node = graph.exact_links_of(asked[part], min_cosine)
+        pairs.append((part[row], node))
+        true += np.bincount(part[row[own[part[row]] != ids[node]]], minlength=len(asked))
+        done += len(part)
+    if len(rest := order[done:]):
+        sample = np.flatnonzero(true)
+        row, node = graph.links_of(asked[sample], min_cosine)
+        found = np.bincount(row[own[sample[row]] != ids[node]], minlength=len(sample))
+        # Wider beams for every search would take longer than to compare exactly.
+        passed = _recall(found, true[sample]) >= MIN_RECALL
+        row, node = graph.links_of(asked[rest], min_cosine) if passed else graph.exact_links_of(asked[rest], min_cosine)
+        pairs.append((rest[row], node))
+    return tuple(np.concatenate(x) for x in zip(*pairs, strict=True))
+
 
 def _vectors(table: pa.Table) -> np.ndarray:
     flat = table["vector"].combine_chunks().flatten().to_numpy(zero_copy_only=False)
@@ -180,14 +223,9 @@ def _search(min_cosine: float):
         levels = [np.array([x[i + len(x) - depth] for x in stacks if i + len(x) - depth >= 0], np.int32) for i in range(depth)]
         graph = SmallWorldGraph(nodes, levels)
 
-        sample = np.random.default_rng(1).permutation(len(asked))[:AUDITED]
-        truth, beam = int((asked[sample] @ nodes.T >= min_cosine).sum()), BEAM
-        while len(graph.links_of(asked[sample], min_cosine, beam)[0]) < MIN_RECALL * truth and beam < len(nodes):
-            beam *= 2
-        query, node = graph.links_of(asked, min_cosine, beam)
-
         ids, members = shard["id"].to_numpy(), shard["members"].to_numpy()
         own = queries["id"].to_numpy()
+        query, node = _audited_links(graph, asked, own, ids, min_cosine)
         real = own[query] != ids[node]
         for part in np.array_split(np.arange(len(query)), 1 + len(query) // 100_000):
             real[part] &= np.einsum("nd,nd->n", asked[query[part]], nodes[node[part]]) >= min_cosine

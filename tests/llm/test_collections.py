@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -150,6 +151,23 @@ def test_vector_links_against_all_cosines(spark):
     assert all(found[i].n_links == 0 and found[i].kept for i in [*range(2000, 2006), None])
 
 
+def test_pairs_that_the_graph_cannot_reach_are_still_linked():
+    rng = np.random.default_rng(9)
+    large = rng.normal(size=16) + rng.normal(size=(200, 16)) * 0.05
+    pairs = rng.normal(size=(1000, 16))
+    nodes = vector_neighbours._unit(np.concatenate([large, pairs]))
+    asked = vector_neighbours._unit(np.concatenate([large, pairs]) + rng.normal(size=(1200, 16)) * 0.01)
+    levels = [x.copy() for x in vector_neighbours.SmallWorldGraph(nodes).links]
+    levels[-1][levels[-1] >= 200] = -1  # nothing leads to most of the pairs
+    shard = pa.table({"id": np.arange(1200), "members": np.ones(1200, np.int64), "vector": list(nodes), "node": np.arange(1200)})
+    links = [[x[i].tolist() for x in levels if i < len(x)] for i in range(1200)]
+    queries = pa.table({"id": np.arange(1200) + 5000, "vector": list(asked)})
+    found = vector_neighbours._search(0.9)(queries, shard.append_column("links", pa.array(links))).to_pydict()
+    n_links = dict(zip(found["id"], found["n_links"], strict=True))
+    true = (asked @ nodes.T >= 0.9).sum(axis=1)
+    assert [n_links.get(5000 + i, 0) for i in range(200, 1200)] == true[200:].tolist()
+
+
 def test_longest_rule_wins_and_templates_decide_the_rest(spark):
     rows = [f"http://a{i % 7}.example.com/en/{i}" for i in range(60)] + [f"http://b.net/de/{i}" for i in range(5)]
     rows += [f"http://c{i % 5}.com/shop/{i}" for i in range(60)]
