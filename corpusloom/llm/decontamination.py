@@ -8,10 +8,13 @@ around each hit the words of both texts are compared position by position.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,9 +31,24 @@ MIN_SHARE = 0.8
 #: Bits of the filter that tells which seeds the benchmark has (2 MB, whatever its size).
 FILTER_BITS = 1 << 24
 
-_BLOCK_BYTES = 1 << 22
+_BLOCK_CHARS = 1 << 22
 _PRIME, _MIX = 0x100000001B3, 0x9E3779B97F4A7C15
-_WORD_BYTE = np.array([b >= 0x80 or chr(b).isalnum() for b in range(256)])
+_GAP, _PART, _WHOLE = range(3)
+
+
+@cache
+def _kinds() -> np.ndarray:
+    """For each code point, whether it is a gap, part of a word, or a whole word.
+
+    Scripts written without spaces have a word for each character.
+    """
+    kinds = np.zeros(sys.maxunicode + 1, np.uint8)
+    every = "".join(map(chr, range(0xD800))) + " " * 0x800 + "".join(map(chr, range(0xE000, sys.maxunicode + 1)))
+    unspaced = r"\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}"
+    for kind, pattern in ((_PART, r"[\p{L}\p{M}\p{N}]+"), (_WHOLE, rf"(?V1)[[\p{{L}}\p{{M}}\p{{N}}]&&[{unspaced}]]+")):
+        for found in regex.finditer(pattern, every):
+            kinds[slice(*found.span())] = kind
+    return kinds
 
 
 def _powers(base: int, n: int) -> np.ndarray:
@@ -38,7 +56,10 @@ def _powers(base: int, n: int) -> np.ndarray:
 
 
 class WordHasher:
-    """64-bit hashes of the words (runs of letters and digits, in lower case) of texts."""
+    """64-bit hashes of the words of texts, in lower case.
+
+    Words are runs of letters and digits, or single characters in scripts written without spaces.
+    """
 
     def __init__(self):
         self.up = self.down = np.ones(1, np.uint64)
@@ -46,18 +67,21 @@ class WordHasher:
     def _block(self, text: np.ndarray) -> np.ndarray:
         if len(self.up) <= len(text):
             self.up, self.down = _powers(_PRIME, len(text)), _powers(pow(_PRIME, -1, 1 << 64), len(text))
-        edge = np.flatnonzero(np.diff(_WORD_BYTE[text], prepend=False, append=False))
-        start, end = edge[::2], edge[1::2]
+        kinds = np.r_[np.uint8(_GAP), _kinds()[text], np.uint8(_GAP)]
+        part, whole = kinds == _PART, kinds == _WHOLE
+        start = np.flatnonzero(whole[1:-1] | part[1:-1] & ~part[:-2])
+        end = np.flatnonzero(whole[1:-1] | part[1:-1] & ~part[2:]) + 1
         sums = np.r_[np.uint64(0), np.cumsum((text + np.uint64(1)) * self.up[: len(text)], dtype=np.uint64)]
         mixed = (sums[end] - sums[start]) * self.down[start] * np.uint64(_MIX)
         return (mixed ^ mixed >> np.uint64(32)) * np.uint64(_MIX)
 
     def __call__(self, text: str | None) -> np.ndarray:
-        raw = np.frombuffer((text or "").lower().encode(), np.uint8)
+        text = (text or "").lower()
+        raw = np.frombuffer(text.encode(), np.uint8) if text.isascii() else np.frombuffer(text.encode("utf-32-le"), np.uint32)
         out, at = [], 0
-        while len(raw) - at > _BLOCK_BYTES:  # long texts in blocks that end between two words
-            gap = np.flatnonzero(~_WORD_BYTE[raw[at + _BLOCK_BYTES :]])
-            end = at + _BLOCK_BYTES + int(gap[0]) if len(gap) else len(raw)
+        while len(raw) - at > _BLOCK_CHARS:  # long texts in blocks that end between two words
+            gap = np.flatnonzero(_kinds()[raw[at + _BLOCK_CHARS :]] != _PART)
+            end = at + _BLOCK_CHARS + int(gap[0]) if len(gap) else len(raw)
             out.append(self._block(raw[at:end]))
             at = end
         return np.concatenate([*out, self._block(raw[at:])])

@@ -131,6 +131,14 @@ def test_benchmark_items_are_found_with_words_replaced(spark):
     assert decontamination.find_leaks(df.limit(0), benchmark).count() == 0
 
 
+def test_benchmark_items_in_scripts_without_spaces_are_found(spark):
+    items = [(1, "水在什么温度下会沸腾？请选择答案。"), (2, "น้ำเดือดที่อุณหภูมิเท่าใด"), (3, "Où l’eau bout-elle — à cent degrés ?")]
+    docs = [(1, "前面的文字," + items[0][1].replace("？", " ") + "后面"), (2, "ก่อน" + items[1][1] + "หลัง"), (3, "«Où l'eau bout-elle: à cent degrés»"), (4, "今天天气很好，我们去公园散步。")]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    found = decontamination.find_leaks(spark.createDataFrame(docs, "doc_id long, text string"), benchmark).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(1, 1), (2, 2), (3, 3)}
+
+
 def test_vector_links_against_all_cosines(spark):
     rng = np.random.default_rng(8)
     base = rng.normal(size=(400, 16))
