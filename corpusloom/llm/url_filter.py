@@ -38,8 +38,11 @@ RULES = (
 #: Segments of a template; deeper ones are one further wildcard.
 DEPTH = 4
 
-#: A position with more different segments than this is variable.
-MAX_BRANCHES = 30
+#: A position is variable if it has more different segments than this, and more than this share of its URLs.
+MAX_BRANCHES, VARIABLE_SHARE = 30, 0.5
+
+#: A segment with this many examples, over all hosts, is a branch of its own even there.
+MIN_EXAMPLES = 5
 
 #: Standard errors by which a branch must differ from its parent to stay apart,
 #: examples that a parent's share counts as, and the share from which URLs are blocked.
@@ -65,15 +68,20 @@ def _rule_of(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
 def _template_tree(urls: DataFrame) -> DataFrame:
     """``(host, shape, template, share)`` for each distinct shape of the URLs' paths."""
     blocked, labelled = F.sum((F.col("known") == "block").cast("long")), F.count("known")
-    tree = stored(urls.groupBy("host", "shape").agg(blocked.alias("blocked"), labelled.alias("labelled")))
+    tree = stored(urls.groupBy("host", "shape").agg(blocked.alias("blocked"), labelled.alias("labelled"), F.count("*").alias("urls")))
     tree = tree.withColumn("template", F.lit(""))
     for depth in range(DEPTH):
-        segment = F.get("shape", F.lit(depth))
-        branches = tree.groupBy("host", "template").agg(F.count_distinct(segment).alias("branches"))
-        named = F.when(F.col("branches") > MAX_BRANCHES, "*").otherwise(segment)
-        below = F.when(segment.isNull(), F.col("template")).otherwise(F.concat("template", F.lit("/"), named))
-        # Each level reads the one above twice, so it is stored.
-        tree = stored(tree.join(branches, ["host", "template"]).withColumn("template", below).drop("branches"))
+        tree = tree.withColumn("segment", F.get("shape", F.lit(depth)))
+        segments = tree.filter("segment is not null").groupBy("host", "template", "segment")
+        segments = segments.agg(F.sum("urls").alias("seen"), F.sum("labelled").alias("examples"))
+        many = (F.count("*") > MAX_BRANCHES) & (F.count("*") > VARIABLE_SHARE * F.sum("seen"))
+        variable = segments.groupBy("host", "template").agg(many.alias("variable")).filter("variable")
+        known = segments.groupBy("template", "segment").agg((F.sum("examples") >= MIN_EXAMPLES).alias("known")).filter("known")
+        named = F.when(F.col("variable") & F.col("known").isNull(), "*").otherwise(F.col("segment"))
+        below = F.when(F.col("segment").isNull(), F.col("template")).otherwise(F.concat("template", F.lit("/"), named))
+        tree = tree.join(variable, ["host", "template"], "left").join(known, ["template", "segment"], "left")
+        # Each level reads the one above several times, so it is stored.
+        tree = stored(tree.withColumn("template", below).drop("segment", "variable", "known"))
 
     # A template's share over all hosts stands in where its own host has no examples.
     total = tree.agg(F.sum("blocked").alias("b"), F.sum("labelled").alias("n")).first()

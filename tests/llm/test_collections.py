@@ -192,6 +192,18 @@ def test_longest_rule_wins_and_templates_decide_the_rest(spark):
     assert url_filter.judge_urls(df.limit(0)).count() == 0
 
 
+def test_sections_stay_apart_on_hosts_with_many(spark):
+    names = [a + b for a in "qwxyz" for b in "abcdefghijkl"]
+    rows = [f"http://a.example.com/en/{i}" for i in range(40)] + [f"http://c.com/de/{i}" for i in range(40)]
+    rows += [f"http://sections.org/{x}/{page}" for x in [*names, "en", "de"] for page in range(4)]
+    rows += [f"http://titles.org/{x}/0" for x in [*names, "en", "de"]]
+    found = {r.url: r for r in url_filter.judge_urls(spark.createDataFrame([(x,) for x in rows], "url string")).collect()}
+    for host in ("sections", "titles"):
+        assert [found[f"http://{host}.org/{x}/0"].verdict for x in ("en", "de")] == ["block", "allow"]
+    assert found["http://titles.org/qa/0"].template.startswith("/*/")
+    assert found["http://sections.org/qa/0"].template.startswith("/qa/")
+
+
 def test_preferences_share_the_longest_prefix(spark):
     # Made-up chat turns.
     turns = [
