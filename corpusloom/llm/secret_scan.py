@@ -137,6 +137,8 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     def listed(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda x: F.concat_ws(":", names[x["kind"]], x["start"], x["end"])), ",")
 
-    count = [F.size(F.filter("secrets", lambda x, i=i: x["kind"] == i)).cast("long").alias(f"n_{KINDS[i]}") for i in range(3)]
+    def count(kind: int) -> Column:
+        return F.size(F.filter("secrets", lambda x: x["kind"] == kind)).cast("long").alias(f"n_{KINDS[kind]}")
+
     base = F.filter("secrets", lambda x: x["kind"] < 3)
-    return docs.select("doc_id", *count, F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("secrets")).alias("spans"))
+    return docs.select("doc_id", *map(count, range(3)), F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("secrets")).alias("spans"))
