@@ -24,8 +24,11 @@ from corpusloom.llm.common import batches_of, stored
 from corpusloom.operators.terms import top_k_per_group
 from corpusloom.sources.tables import read_table
 
-#: Vectors that the tree is fitted on at most, branches of a node, and sampled vectors of a leaf at most.
-SAMPLE, BRANCHES, LEAF_SAMPLE = 50_000, 16, 100
+#: Vectors that the tree is fitted on at most, and branches of a node.
+SAMPLE, BRANCHES = 50_000, 8
+
+#: A node is split if it stands for more vectors than this, and for more of the sample.
+LEAF_VECTORS, LEAF_SAMPLE = 1_000, 25
 
 #: Searches with known answers, and the share of these that must be found on average.
 CALIBRATED, RECALL = 256, 0.95
@@ -56,15 +59,15 @@ def _squares(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 class Tree:
     """Centres of all nodes; the children of a node are consecutive, a leaf has none."""
 
-    def __init__(self, sample: np.ndarray, seed: int = 1):
+    def __init__(self, sample: np.ndarray, leaf: int, seed: int = 1):
         rng = np.random.default_rng(seed)
         centres, self.children = [sample.mean(axis=0)], [(0, 0)]
         open_ = [(0, np.arange(len(sample)))]
         while open_:
             node, rows = open_.pop()
-            if len(rows) <= LEAF_SAMPLE:
+            if len(rows) <= leaf:
                 continue
-            means, near = self._means(sample[rows], min(BRANCHES, -(-len(rows) // LEAF_SAMPLE) + 1), rng)
+            means, near = self._means(sample[rows], BRANCHES, rng)
             if len(means) == 1:
                 continue
             first = len(centres)
@@ -197,7 +200,8 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10) -> D
         return empty
     lengths = pc.list_value_length(sample)
     length = max(pc.value_counts(lengths).to_pylist(), key=lambda x: (x["counts"], x["values"]))["values"]
-    tree = Tree(_matrix(sample.filter(pc.equal(lengths, length))))
+    share = len(sample) / rows.count() if len(sample) == SAMPLE else 1
+    tree = Tree(_matrix(sample.filter(pc.equal(lengths, length))), max(LEAF_SAMPLE, int(LEAF_VECTORS * share)))
 
     def file(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

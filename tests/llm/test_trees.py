@@ -106,6 +106,7 @@ def test_no_conversations_have_no_prefixes(spark):
 
 
 def test_tree_search_finds_most_neighbours_with_exact_distances(spark, monkeypatch):
+    monkeypatch.setattr(vector_tree, "LEAF_VECTORS", 100)
     monkeypatch.setattr(vector_tree, "PAGE_VECTORS", 300)
     monkeypatch.setattr(vector_tree, "PAGE_SEARCHES", 20)
     rng = np.random.default_rng(4)
