@@ -1,4 +1,4 @@
-"""Drug catalog, rating histories and collaborative-filtering recommendations.
+"""Drug catalog, rating histories and what recommendations have in common.
 
 Ratings are reduced per ``(user, drug)`` with order-independent aggregates
 (``max``, ``max_by``), so replayed events and arrival order never change a
@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -116,119 +115,6 @@ def genre_match_share(user_genres: DataFrame, classes: DataFrame) -> DataFrame:
     )
 
 
-# -- matrix factorisation --------------------------------------------------------
-
-
-def _as_int_id(col: str):
-    c = F.col(col)
-    in_range = c.between(-(2**31), 2**31 - 1)
-    return F.when(in_range, c.cast("int")).otherwise(
-        F.raise_error(F.concat(F.lit(f"{col} outside the 32-bit range: "), c.cast("string")))
-    )
-
-
-def als_input(ratings: DataFrame) -> DataFrame:
-    """``(user, item, rating)`` with 32-bit ids, as ``pyspark.ml`` ALS needs."""
-    return ratings.select(
-        _as_int_id("user_id").alias("user"), _as_int_id("drug_id").alias("item"), F.col("rating").cast("float")
-    )
-
-
-def fit_als(
-    ratings: DataFrame, rank: int = 12, max_iter: int = 20, reg: float = 0.1, seed: int = 42, blocks: int | None = None
-) -> ALSModel:
-    """Explicit-feedback matrix factorisation of ``(user_id, drug_id, rating)``,
-    in as many blocks as the cluster runs tasks unless ``blocks`` is given."""
-    data = als_input(ratings)
-    blocks = blocks or ratings.sparkSession.sparkContext.defaultParallelism
-    als = ALS(
-        rank=rank,
-        maxIter=max_iter,
-        regParam=reg,
-        seed=seed,
-        userCol="user",
-        itemCol="item",
-        ratingCol="rating",
-        coldStartStrategy="drop",
-        numUserBlocks=blocks,
-        numItemBlocks=blocks,
-        checkpointInterval=5,
-    )
-    return als.fit(data)
-
-
-def factor_tables(model: ALSModel) -> DataFrame:
-    """``(side, id, factors)``: user and drug factor vectors as double arrays."""
-    users = model.userFactors.select(F.lit("user").alias("side"), F.col("id").cast("long"), "features")
-    items = model.itemFactors.select(F.lit("drug").alias("side"), F.col("id").cast("long"), "features")
-    return users.unionByName(items).select(
-        "side", "id", F.col("features").cast("array<double>").alias("factors")
-    )
-
-
-def _recommend(model: ALSModel, users: DataFrame, n: int) -> DataFrame:
-    subset = users.select(_as_int_id("user_id").alias("user")).distinct()
-    recs = model.recommendForUserSubset(subset, n)
-    return recs.select(
-        F.col("user").cast("long").alias("user_id"),
-        F.posexplode("recommendations").alias("pos", "r"),
-    ).select(
-        "user_id",
-        (F.col("pos") + 1).cast("int").alias("rank"),
-        F.col("r.item").cast("long").alias("drug_id"),
-        F.col("r.rating").cast("double").alias("score"),
-    )
-
-
-def score_unrated(model: ALSModel, users: DataFrame, rated: DataFrame, catalog: DataFrame) -> DataFrame:
-    """``(user_id, drug_id, score)`` for every catalog drug with factors that
-    the user has not rated. All drugs are scored through the model's blocked
-    factor products; rated pairs are removed with an anti-join."""
-    n_items = model.itemFactors.count()
-    scored = _recommend(model, users, max(1, n_items)).select("user_id", "drug_id", "score")
-    listed = scored.join(catalog.select("drug_id"), "drug_id", "left_semi")
-    return listed.join(rated.select("user_id", "drug_id"), ["user_id", "drug_id"], "left_anti")
-
-
-def recommend_top_k(
-    model: ALSModel,
-    users: DataFrame,
-    k: int = 5,
-    exclude_rated: bool = False,
-    rated: DataFrame | None = None,
-) -> DataFrame:
-    """``(user_id, rank, drug_id, score)``: the k highest predicted ratings.
-
-    With ``exclude_rated``, each user's top list is fetched long enough to
-    survive removing all of that user's rated drugs (k plus the largest
-    number of drugs any requested user rated), so the result is exact.
-    """
-    if not exclude_rated:
-        return _recommend(model, users, k)
-    if rated is None:
-        raise ValueError("exclude_rated needs the rated pairs")
-    mine = rated.join(users.select("user_id").distinct(), "user_id", "left_semi")
-    widest = mine.groupBy("user_id").agg(F.count_distinct("drug_id").alias("n")).agg(F.max("n")).collect()[0][0]
-    fetched = _recommend(model, users, k + int(widest or 0))
-    kept = fetched.join(mine.select("user_id", "drug_id"), ["user_id", "drug_id"], "left_anti")
-    return top_k_per_group(kept, ["user_id"], ["score"], ["drug_id"], k).select(
-        "user_id", "rank", "drug_id", "score"
-    )
-
-
-def rmse(model: ALSModel, train: DataFrame, held_out: DataFrame) -> tuple[float, float]:
-    """Root mean squared error on held-out ratings of the model and of the
-    global mean of the training ratings (rows the model cannot score are
-    left out of both)."""
-    pred = model.transform(als_input(held_out)).filter(~F.isnan("prediction"))
-    mean = train.agg(F.avg("rating")).collect()[0][0]
-    row = pred.agg(
-        F.sqrt(F.avg((F.col("prediction") - F.col("rating")) ** 2)).alias("m"),
-        F.sqrt(F.avg((F.lit(mean) - F.col("rating")) ** 2)).alias("b"),
-    ).collect()[0]
-    return float(row["m"]), float(row["b"])
-
-
 def merge_ratings(*parts: Sequence[DataFrame]) -> DataFrame:
     """Bag union of ``(user_id, drug_id, rating)`` tables; repeated pairs stay."""
     cols = ["user_id", "drug_id", "rating"]

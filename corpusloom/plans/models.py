@@ -280,8 +280,8 @@ def word_vectors_load_or_fit(
     """``(word, vector)`` from a Word2Vec model of the note bodies (lower-cased,
     split on white space), loaded from ``model_path`` when saved there."""
     notes = TX.regex_tokenize(Tables(spark, folder).case_notes.select("body"), "body", "tokens")
-    path = model_path or model_dir(spark, "word2vec", folder, "regex", vector_size, min_count)
-    model, _ = load_or_fit_word2vec(
+    path = model_path or model_dir(spark, "word2vec", folder, ("case_notes",), "regex", vector_size, min_count)
+    model = load_or_fit_word2vec(
         spark, path, lambda: E.fit_word2vec(notes, "tokens", vector_size, min_count), vector_size
     )
     return E.vectors_of(model)
@@ -289,8 +289,8 @@ def word_vectors_load_or_fit(
 
 def _prepared_note_vectors(spark: SparkSession, folder: str, vector_size: int = 100, min_count: int = 1):
     docs = prepared(spark, folder, "case_notes")
-    path = model_dir(spark, "word2vec", folder, "prepared", vector_size, min_count)
-    model, _ = load_or_fit_word2vec(
+    path = model_dir(spark, "word2vec", folder, ("case_notes", "lexicon_terms"), "prepared", vector_size, min_count)
+    model = load_or_fit_word2vec(
         spark, path, lambda: E.fit_word2vec(docs, "tokens", vector_size, min_count), vector_size
     )
     return docs, E.vectors_of(model)
@@ -315,8 +315,8 @@ def keyphrase_neighbour_expansion(
     notes = TX.remove_stop_words(notes.select("note_id", "tokens"), Lexicon(tables.lexicon_terms), key_cols=("note_id",))
     grams = TX.bigrams(notes, "tokens", "ngrams")
     top = TM.top_terms(grams, "note_id", "ngrams", k_phrases).select(F.col("term").alias("word"))
-    path = model_dir(spark, "word2vec", folder, "bigrams", vector_size, min_count)
-    model, _ = load_or_fit_word2vec(
+    path = model_dir(spark, "word2vec", folder, ("case_notes", "lexicon_terms"), "bigrams", vector_size, min_count)
+    model = load_or_fit_word2vec(
         spark, path, lambda: E.fit_word2vec(grams, "ngrams", vector_size, min_count), vector_size
     )
     near = E.nearest_neighbours(E.vectors_of(model), top, k)

@@ -11,6 +11,7 @@ from corpusloom.functions.lexicon import Lexicon
 from corpusloom.functions.text import clean_text, split_ws_runs
 from corpusloom.operators import ontology as O
 from corpusloom.operators import recommend as R
+from corpusloom.operators.factors import recommend_top_k
 from corpusloom.operators import text as TX
 from corpusloom.plans import models, ratings
 from corpusloom.sources.corpus import labelled_notes, train_test_split
@@ -117,9 +118,8 @@ def recommendation_ontology_export(
     user, how many of the corpus's topic classes are among the genres of the
     user's five recommended drugs: ``(user_id, matched, percent)``."""
     tables = Tables(spark, folder)
-    model, rated, personal = ratings.fitted_model(spark, folder)
-    users = personal.select("user_id").distinct()
-    recs = R.recommend_top_k(model, users, 5).persist()
+    factors, _, personal = ratings.fitted_factors(spark, folder)
+    recs = recommend_top_k(factors, personal, 5).persist()
     genres = R.drug_genres(tables.drug_catalog)
     topics = models.topic_classes(spark, folder, k).persist()
     axioms = O.merge_axioms(

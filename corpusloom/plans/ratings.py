@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corpusloom.config import CATEGORIES, fresh_dir
+from corpusloom.config import CATEGORIES, checkpointed, fresh_dir
 from corpusloom.functions.text import category_from_path
+from corpusloom.operators import factors as FC
 from corpusloom.operators import recommend as R
-from corpusloom.sources.models import load_or_fit_als, model_dir
+from corpusloom.sources.corpus import train_test_split
+from corpusloom.sources.models import load_or_fit_factors, model_dir
 from corpusloom.sources.ratings import validate_personal_ratings
 from corpusloom.sources.tables import Tables
 
@@ -181,40 +183,51 @@ def training_ratings(tables) -> tuple[DataFrame, DataFrame]:
     return R.merge_ratings(bulk, personal), personal
 
 
-def fitted_model(spark: SparkSession, folder: str, model_path: str | None = None):
-    """``(model, ratings, personal)``: the rank-12 factor model, loaded from
-    ``model_path`` when saved there, otherwise fitted and saved."""
-    tables = Tables(spark, folder)
-    ratings, personal = training_ratings(tables)
+def fitted_factors(
+    spark: SparkSession, folder: str, model_path: str | None = None
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """``(factors, ratings, personal)``: the rank-12 factor table, loaded from
+    ``model_path`` when saved there, otherwise fitted and saved. Without a path,
+    changed rating tables get a model of their own."""
+    ratings, personal = training_ratings(Tables(spark, folder))
     path = model_path or model_dir(
-        spark, "als", folder, ALS_RANK, ALS_ITERATIONS, ALS_REG, ALS_SEED
-    )
-    model, _ = load_or_fit_als(
-        spark,
-        path,
-        lambda: R.fit_als(ratings, ALS_RANK, ALS_ITERATIONS, ALS_REG, ALS_SEED),
-        ALS_RANK,
+        spark, "factors", folder, ("drug_ratings", "rating_lines"), ALS_RANK, ALS_ITERATIONS, ALS_REG, ALS_SEED
     )
-    return model, ratings, personal
+
+    def fit() -> DataFrame:
+        return FC.fit_factors(ratings, ALS_RANK, ALS_ITERATIONS, ALS_REG, ALS_SEED)
+
+    return load_or_fit_factors(spark, path, fit, ALS_RANK), ratings, personal
 
 
 def drug_rating_factors(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
-    model, _, _ = fitted_model(spark, folder, model_path)
-    return R.factor_tables(model)
+    """``(side, id, factors)`` of every user and drug; the dot product of two predicts a rating."""
+    factors, _, _ = fitted_factors(spark, folder, model_path)
+    return factors
 
 
 def unrated_drug_scores(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
-    model, ratings, personal = fitted_model(spark, folder, model_path)
-    users = personal.select("user_id").distinct()
-    return R.score_unrated(model, users, ratings, Tables(spark, folder).drug_catalog)
+    """Each personal user's predicted rating of every catalog drug that somebody, but not the user, has rated."""
+    factors, ratings, personal = fitted_factors(spark, folder, model_path)
+    return FC.score(factors, personal, Tables(spark, folder).drug_catalog, ratings)
 
 
 def drug_recommendation_report(
     spark: SparkSession, folder: str, exclude_rated: bool = False, model_path: str | None = None
 ) -> DataFrame:
     """Each personal user's top five drugs with catalog names."""
-    model, ratings, personal = fitted_model(spark, folder, model_path)
-    users = personal.select("user_id").distinct()
-    top = R.recommend_top_k(model, users, 5, exclude_rated, ratings)
+    factors, ratings, personal = fitted_factors(spark, folder, model_path)
+    top = FC.recommend_top_k(factors, personal, 5, ratings if exclude_rated else None)
     names = Tables(spark, folder).drug_catalog.select("drug_id", "name")
     return top.join(names, "drug_id", "left").select("user_id", "rank", "drug_id", "score", "name")
+
+
+def recommender_holdout_evaluation(spark: SparkSession, folder: str) -> DataFrame:
+    """How well factors fitted on about 60% of the user-drug pairs predict the ratings
+    of the others, against always predicting the mean; see ``factors.holdout_errors``."""
+    ratings, _ = training_ratings(Tables(spark, folder))
+    ratings = ratings.withColumn("pair", F.concat_ws(":", "user_id", "drug_id"))
+    split = checkpointed(train_test_split(ratings, "pair"))
+    train, held_out = split.filter("split = 'train'"), split.filter("split = 'test'")
+    factors = checkpointed(FC.fit_factors(train, ALS_RANK, ALS_ITERATIONS, ALS_REG, ALS_SEED))
+    return FC.holdout_errors(factors, train, held_out)

@@ -1,6 +1,7 @@
 """Properties of the model-based and streaming jobs, whose values depend on a fit."""
 
 import os
+import random
 import shutil
 import tempfile
 
@@ -8,10 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from corpusloom.config import CATEGORIES
-from corpusloom.operators import recommend as R
+from corpusloom.operators import factors as FC
 from corpusloom.plans import models as M
 from corpusloom.plans import ratings as RJ
 from corpusloom.plans import text as TJ
+from corpusloom.sources.models import load_or_fit_factors, table_version
 from corpusloom.sources.tables import Tables
 from corpusloom.streaming import jobs as S
 from tests.conftest import rows_of, sql_rows
@@ -45,18 +47,68 @@ def test_tree_confusion_sums_to_test_split(spark, small):
     assert {r["predicted"] for r in cells} <= set(CATEGORIES)
 
 
-@pytest.mark.xfail(
-    strict=True,
-    reason="with rank 12, 20 iterations and regularisation 0.1 the fit does not beat the training mean "
-    "on held-out ratings of these tables (measured 1.14 against 1.04 at sf0.01 and 1.05 at sf0.1)",
-)
-def test_als_beats_global_mean(spark, data_root):
-    ratings, _ = RJ.training_ratings(Tables(spark, os.path.join(data_root, "sf0.01")))
-    held = F.pmod(F.xxhash64("user_id", "drug_id", "rating"), F.lit(5)) == 0
-    train, test = ratings.filter(~held), ratings.filter(held)
-    model = R.fit_als(train)
-    model_rmse, mean_rmse = R.rmse(model, train, test)
-    assert model_rmse < mean_rmse
+def test_factors_beat_the_mean_on_held_out_ratings(spark, data_root):
+    row = RJ.recommender_holdout_evaluation(spark, os.path.join(data_root, "sf0.01")).first()
+    assert row.n_train > row.n_test > 0 and row.rmse < row.baseline_rmse
+
+
+def test_factors_find_taste_and_take_ids_of_64_bits(spark):
+    rng = random.Random(1)
+    users = {2**40 + i: 1 + 1.2 * i / 59 for i in range(60)}
+    drugs = {-(2**35) - i: 1 + 1.2 * i / 39 for i in range(40)}
+    pairs = [(u, d, users[u] * drugs[d]) for u in users for d in drugs]
+    rng.shuffle(pairs)
+    train, held_out = (spark.createDataFrame(x, "user_id long, drug_id long, rating double") for x in (pairs[:1200], pairs[1200:]))
+    factors = FC.fit_factors(train).persist()
+    assert {(r.side, r.id) for r in factors.collect()} == {*(("user", u) for u in users), *(("drug", d) for d in drugs)}
+    assert all(len(r.factors) == 12 for r in factors.collect())
+    row = FC.holdout_errors(factors, train, held_out).first()
+    assert (row.n_train, row.n_test, row.n_cold) == (1200, 1200, 0)
+    assert row.rmse < 0.3 * row.baseline_rmse
+
+
+@pytest.mark.parametrize("k", [None, 2])
+def test_blocks_score_every_pair_but_the_rated_ones(spark, monkeypatch, k):
+    monkeypatch.setattr(FC, "BLOCK_USERS", 3)
+    monkeypatch.setattr(FC, "BLOCK_DRUGS", 4)
+    rng = random.Random(2)
+    users, drugs = ({i: [rng.random(), rng.random()] for i in range(n)} for n in (8, 11))
+    rows = [("user", i, v) for i, v in users.items()] + [("drug", i, v) for i, v in drugs.items()]
+    factors = spark.createDataFrame(rows, "side string, id long, factors array<double>")
+    rated = [(u, d) for u in users for d in drugs if rng.random() < 0.3] + [(1, d) for d in drugs] + [(99, 1), (2, 99)]
+    asked = spark.createDataFrame([(i,) for i in (*range(7), 50)], "user_id long")
+    offered = spark.createDataFrame([(i,) for i in (*range(10), 60)], "drug_id long")
+    found = FC.score(factors, asked, offered, spark.createDataFrame(rated, "user_id long, drug_id long"), k).collect()
+    want = {(u, d): sum(a * b for a, b in zip(users[u], drugs[d])) for u in range(7) for d in range(10) if (u, d) not in rated}
+    got = {(r.user_id, r.drug_id): r.score for r in found}
+    assert len(got) == len(found) and all(v == pytest.approx(want[p]) for p, v in got.items())
+    if k is None:
+        assert got.keys() == want.keys()
+    else:
+        best = {p for u in range(7) for p in sorted((p for p in want if p[0] == u), key=lambda p: -want[p])[:k]}
+        assert best <= got.keys()
+
+
+def test_models_are_fitted_anew_when_half_written_or_outdated(spark, tmp_path):
+    table = f"{tmp_path}/ratings.parquet"
+    spark.range(3).write.parquet(table)
+    first = table_version(spark, str(tmp_path), ["ratings"])
+    assert first == table_version(spark, str(tmp_path), ["ratings"])
+    spark.range(1).write.mode("append").parquet(table)
+    assert first != table_version(spark, str(tmp_path), ["ratings"])
+
+    path = f"{tmp_path}/model"
+    os.makedirs(f"{path}/metadata")  # what an interrupted run leaves
+    fits = []
+
+    def fitted():
+        fits.append(1)
+        return spark.createDataFrame([("user", 1, [1.0, 2.0])], "side string, id long, factors array<double>")
+
+    assert [load_or_fit_factors(spark, path, fitted, 2).count() for _ in range(3)] == [1, 1, 1]
+    assert len(fits) == 1
+    with pytest.raises(ValueError):
+        load_or_fit_factors(spark, path, fitted, 3)
 
 
 def test_word_vectors_are_reused(spark, small):
