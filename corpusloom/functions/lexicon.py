@@ -106,13 +106,8 @@ class Lexicon:
         return key.isin(keys) if keys else F.lit(False)
 
     def lookup(self, name: str, key: Column) -> Column:
-        """The list's value for ``key``, null when absent. The value map is
-        only read for keys that pass the hashed membership test."""
-        found = self.entries(name)
-        if not found:
-            return F.lit(None)
-        values = F.create_map(*[F.lit(x) for kv in found.items() for x in kv])
-        return F.when(key.isin(list(found)), F.element_at(values, key))
+        """The list's value for ``key``, null when absent."""
+        return in_row_map(self.entries(name), key)
 
     def gazetteer_lemmas(self) -> "Lexicon":
         """This lexicon with the gazetteer keyed by the lemma of each term
@@ -135,18 +130,32 @@ class Lexicon:
         return [(r["key"], r["value"]) for r in rows]
 
 
+def in_row_map(values: dict, key: Column) -> Column:
+    """The value for ``key``, null when absent. The map is only read for keys
+    that pass a hashed membership test."""
+    if not values:
+        return F.lit(None)
+    pairs = F.create_map(*[F.lit(x) for pair in values.items() for x in pair])
+    return F.when(key.isin(list(values)), F.element_at(pairs, key))
+
+
 def resolve_lemma(
     token: Column, dictionary: Callable[[Column], Column], rules: Sequence[tuple[str, str]]
 ) -> Column:
     """Base form of one token: its dictionary entry, else the longest
     matching suffix rule that leaves at least three characters, else the
-    token itself. ``rules`` are ``(suffix, replacement)``, longest first."""
-    by_suffix = F.lit(None).cast("string")
-    for suffix, replacement in reversed(list(rules)):
-        stem = F.substring(token, F.lit(1), F.length(token) - len(suffix))
-        hit = F.endswith(token, F.lit(suffix)) & (F.length(token) - len(suffix) >= 3)
-        by_suffix = F.when(hit, F.concat(stem, F.lit(replacement))).otherwise(by_suffix)
-    return F.coalesce(dictionary(token), by_suffix, token)
+    token itself. ``rules`` are ``(suffix, replacement)``; the first of equal
+    suffixes counts. The token's ending of each length that occurs is looked
+    up among the suffixes of that length, so many rules cost no more than few."""
+    by_length: dict[int, dict[str, str]] = {}
+    for suffix, replacement in rules:
+        by_length.setdefault(len(suffix), {}).setdefault(suffix, replacement)
+    found = [dictionary(token)]
+    for size in sorted(by_length, reverse=True):
+        stem = F.substring(token, F.lit(1), F.length(token) - size)
+        ending = in_row_map(by_length[size], F.substring(token, -size, size))
+        found.append(F.when(F.length(token) - size >= 3, F.concat(stem, ending)))
+    return F.coalesce(*found, token)
 
 
 def map_tokens_by_join(

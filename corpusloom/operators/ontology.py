@@ -130,21 +130,28 @@ def recommendation_graph(recs: DataFrame, catalog: DataFrame, genres: DataFrame)
     return per_drug.unionByName(per_genre).distinct()
 
 
+def topic_words(topics: DataFrame) -> DataFrame:
+    """``(name, word, category)``: the distinct words of each topic's ``text`` and the
+    individual that stands for the topic; ``topic`` counts from 0, names from 1."""
+    name = F.concat(F.lit("Topic"), (F.col("topic") + 1).cast("string")).alias("name")
+    words = topics.select(name, F.explode(F.split("text", " ")).alias("word"), "category")
+    return words.filter(F.col("word") != "").distinct()
+
+
+def topic_links(words: DataFrame) -> DataFrame:
+    """``hasTopic`` links from the words of ``topic_words`` to their topics, with the
+    property's domain and range axioms. A topic without words gives none."""
+    return property_axioms(words.select(F.col("word").alias("s"), F.lit("hasTopic").alias("p"), F.col("name").alias("o"))).distinct()
+
+
 def topic_graph(topics: DataFrame) -> DataFrame:
-    """``topics(topic, text, category)``: ``Topic<i+1>`` individuals of
-    ``Topic``, linked by ``hasTopic`` to each top word, each word asserted in
-    the topic's predicted class."""
-    t = F.concat(F.lit("Topic"), (F.col("topic") + 1).cast("string"))
-    words = topics.select(
-        "topic", "category", F.explode_outer(F.split("text", " ")).alias("word")
-    ).filter(F.col("word").isNotNull() & (F.col("word") != ""))
-    own = expand(topics.select("topic"), axiom("ClassAssertion", t, None, "Topic"))
-    links = expand(
-        words,
-        axiom("ObjectPropertyAssertion", t, "hasTopic", F.col("word")),
-        axiom("ClassAssertion", F.col("word"), None, F.col("category")),
-    )
-    return own.unionByName(links).distinct()
+    """``topics(topic, text, category)``: individuals of ``Topic``, linked to by
+    each of their top words, each word asserted in the topic's predicted class."""
+    name = F.concat(F.lit("Topic"), (F.col("topic") + 1).cast("string"))
+    words = topic_words(topics)
+    own = expand(topics.select("topic"), axiom("ClassAssertion", name, None, "Topic"))
+    classes = expand(words, axiom("ClassAssertion", F.col("word"), None, F.col("category")))
+    return own.unionByName(classes).unionByName(topic_links(words)).distinct()
 
 
 def merge_axioms(*sets: DataFrame) -> DataFrame:

@@ -69,6 +69,14 @@ def topic_graph(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
     return O.topic_graph(models.topic_classes(spark, folder, k))
 
 
+def topic_link_axioms(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``hasTopic`` links of top words, with the property's domain and range
+    axioms; each note category stands in for a topic."""
+    topics = models.topic_documents(spark, folder)
+    place = F.array_position(F.array(*map(F.lit, CATEGORIES)), F.col("category")) - 1
+    return O.topic_links(O.topic_words(topics.withColumn("topic", place)))
+
+
 def merged_axioms(spark: SparkSession, folder: str) -> DataFrame:
     return O.merge_axioms(
         schema_axioms(spark, folder),

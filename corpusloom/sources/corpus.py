@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from corpusloom.config import CATEGORIES, SPLIT_SEED, TRAIN_SHARE
@@ -74,26 +74,26 @@ def train_test_split(
 def read_line_corpus(spark: SparkSession, paths: Sequence[str] | str) -> DataFrame:
     """``(doc_id, source, line_no, text)`` from text files, one document per line.
 
-    Each file is read whole and its lines exploded with their positions, so
-    ids follow file order rather than file splits: ``doc_id`` numbers lines
-    by ``(source, line_no)`` with a distributed dense index.
+    ``doc_id`` numbers the lines by ``(source, line_no)`` from 0. Large files are
+    read in several splits: lines are counted within each, and a table with one
+    row for each split tells how many lines come before it. Files without
+    content have no lines.
     """
-    from corpusloom.operators.terms import dense_index
-
-    files = spark.read.text(paths, wholetext=True).select(
-        F.col("_metadata.file_path").alias("source"), F.col("value")
+    lines = spark.read.text(paths, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("source"),
+        F.col("_metadata.file_block_start").alias("start"),
+        F.regexp_replace("value", "\r$", "").alias("text"),
+        F.monotonically_increasing_id().alias("row"),
+    )
+    splits = lines.groupBy("source", "start").agg(F.min("row").alias("first"), F.count(F.lit(1)).alias("n"))
+    files = Window.orderBy("source", "start")
+    file = Window.partitionBy("source").orderBy("start")
+    before, above = F.sum("n").over(files) - F.col("n"), F.sum("n").over(file) - F.col("n")
+    splits = splits.select("source", "start", "first", before.alias("before"), above.alias("above"))
+    place = F.col("row") - F.col("first")
+    return lines.join(F.broadcast(splits), ["source", "start"]).select(
+        (F.col("before") + place).alias("doc_id"), "source", (F.col("above") + place + 1).cast("int").alias("line_no"), "text"
     )
-    # A file ending in a newline does not start one more (empty) line.
-    n_parts = F.size(F.split(F.col("value"), "\r?\n", -1))
-    lines = files.select(
-        "source",
-        F.posexplode(F.split(F.col("value"), "\r?\n", -1)).alias("pos", "text"),
-        n_parts.alias("n_parts"),
-        F.col("value").endswith("\n").alias("trailing_newline"),
-    ).filter(~(F.col("trailing_newline") & (F.col("pos") == F.col("n_parts") - 1)))
-    lines = lines.select("source", (F.col("pos") + 1).cast("int").alias("line_no"), "text")
-    indexed = dense_index(lines, [F.col("source"), F.col("line_no")], "doc_id")
-    return indexed.select(F.col("doc_id").cast("long"), "source", "line_no", "text")
 
 
 def read_labeled_corpus(spark: SparkSession, paths: Sequence[str] | str) -> DataFrame:

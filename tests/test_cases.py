@@ -5,11 +5,14 @@ All inputs here are made up for the tests.
 
 import math
 import os
+import random
 import tempfile
 import xml.etree.ElementTree as ET
 
+import numpy as np
 import pytest
 from pyspark.ml.feature import HashingTF
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -18,11 +21,14 @@ from corpusloom.functions.hashing import hashed_counts
 from corpusloom.functions.lexicon import Lexicon
 from corpusloom.operators import annotate as A
 from corpusloom.operators import classify as K
+from corpusloom.operators import embed as E
 from corpusloom.operators import lexical as L
 from corpusloom.operators import ontology as O
 from corpusloom.operators import recommend as R
 from corpusloom.operators import terms as TM
 from corpusloom.operators import text as TX
+from corpusloom.operators.cluster import cluster_cost, cluster_sizes, kmeans_clusters
+from corpusloom.operators.text import lemmatize
 from corpusloom.sources.ratings import MalformedRatingLine, NoPositiveRatings, validate_personal_ratings
 
 LEXICON_SCHEMA = "entry_id long, list string, term string, value string, score double"
@@ -276,3 +282,72 @@ def test_streams_read_tables_stored_as_folders_in_any_order(spark, odd, tmp_path
     assert rows(str(tmp_path)) == rows(odd) != set()
     pairs = [tuple(r) for r in jobs.rating_stream_upsert(spark, str(tmp_path)).select("user_id", "drug_id").collect()]
     assert len(pairs) == len(set(pairs)) > 0
+
+
+def test_thousands_of_suffix_rules_resolve_to_the_longest(spark):
+    rng = random.Random(6)
+    letters = "abcdé"
+    rules = {"".join(rng.choices(letters, k=rng.randint(1, 9))): rng.choice(["", "x", "yz"]) for _ in range(12000)}
+    assert len(rules) > 5000
+    rows = [(i, "suffix", suffix, value, None) for i, (suffix, value) in enumerate(rules.items())]
+    rows += [(-1, "lemma", "abcabc", "known", None)]
+    terms = spark.createDataFrame(rows, "entry_id long, list string, term string, value string, score double")
+    tokens = ["".join(rng.choices(letters, k=rng.randint(0, 12))) for _ in range(400)] + ["abcabc"]
+
+    def base(token: str) -> str:
+        fits = (size for size in range(len(token) - 3, 0, -1) if token[-size:] in rules)
+        size = next(fits, None)
+        return token if size is None else token[:-size] + rules[token[-size:]]
+
+    docs = spark.createDataFrame([(1, tokens)], "doc_id long, tokens array<string>")
+    found = lemmatize(docs, Lexicon(terms), key_cols=("doc_id",)).first()["lemmas"]
+    assert found == [*map(base, tokens[:-1]), "known"]
+
+
+def test_cluster_cost_and_sizes_by_hand(spark):
+    counts = [Vectors.sparse(4, {0: 1.0}), Vectors.sparse(4, {0: 3.0}), Vectors.sparse(4, {1: 10.0, 3: 1.0}), Vectors.sparse(4, {})]
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(counts)], ["id", "counts"])
+
+    class Fitted:
+        """Stands in for a k-means model with known centres."""
+
+        def clusterCenters(self):
+            return [np.array([1.0, 0.0, 0.0, 0.0]), np.array([0.0, 9.0, 1.0, 0.0])]
+
+    assigned = df.withColumn("cluster", (df["id"] == 2).cast("int"))
+    assert cluster_cost(Fitted(), assigned).first()[0] == 0 + 4 + 3 + 1
+    assert sorted(cluster_sizes(assigned).collect()) == [(0, 3), (1, 1)]
+    model, found = kmeans_clusters(df, k=2)
+    centres = model.clusterCenters()
+    direct = sum(r.counts.squared_distance(centres[r.cluster]) for r in found.collect())
+    assert cluster_cost(model, found).first()[0] == pytest.approx(direct)
+
+
+def test_nearest_words_equal_a_direct_search(spark, monkeypatch):
+    monkeypatch.setattr(E, "QUERY_CHUNK", 20)
+    monkeypatch.setattr(E, "QUERIES_AT_ONCE", 3)
+    rng = random.Random(8)
+    vectors = {f"w{i:03}": [float(rng.randrange(3)) for _ in range(3)] for i in range(300)}
+    queries = [*list(vectors)[:50], "unknown"]
+    df = spark.createDataFrame(list(vectors.items()), "word string, vector array<double>")
+    found = E.nearest_neighbours(df, spark.createDataFrame([(q,) for q in queries], "word string"), 4).collect()
+    size = {w: math.hypot(*v) for w, v in vectors.items()}
+    want = set()
+    for word in queries[:-1]:
+        others = [w for w in vectors if w != word and size[w] and size[word]]
+        cosine = {w: sum(a * b for a, b in zip(vectors[word], vectors[w])) / size[word] / size[w] for w in others}
+        want |= {(word, i, w) for i, w in enumerate(sorted(others, key=lambda w: (-round(cosine[w], 9), w))[:4], 1)}
+    assert {(r.word, r.rank, r.neighbor) for r in found} == want
+
+
+def test_topics_are_linked_to_their_words_with_domain_and_range(spark):
+    topics = spark.createDataFrame([(0, "a b", "Asthma"), (2, "b", "Anemia"), (3, "", "Anemia")], "topic int, text string, category string")
+    found = {tuple(r)[:4] for r in O.topic_graph(topics).collect()}
+    links = {("a", "Topic1"), ("b", "Topic1"), ("b", "Topic3")}
+    assert found == {
+        *(("ClassAssertion", t, None, "Topic") for t in ("Topic1", "Topic3", "Topic4")),
+        *(("ClassAssertion", w, None, c) for w, c in (("a", "Asthma"), ("b", "Asthma"), ("b", "Anemia"))),
+        *(("ObjectPropertyAssertion", w, "hasTopic", t) for w, t in links),
+        *(("ObjectPropertyDomain", None, "hasTopic", w) for w in "ab"),
+        *(("ObjectPropertyRange", None, "hasTopic", t) for t in ("Topic1", "Topic3")),
+    }

@@ -4,6 +4,7 @@ All inputs here are made up for the tests.
 """
 
 import os
+import random
 import tempfile
 
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from corpusloom.operators.terms import word_count
 from corpusloom.sources.corpus import read_labeled_corpus, read_line_corpus
 from corpusloom.sources.ratings import read_item_catalog, read_rating_files, validate_personal_ratings
-from corpusloom.sources.sinks import read_term_counts, write_term_counts
+from corpusloom.sources.sinks import read_term_counts, write_term_counts, write_topic_report
 
 
 def _write(path, text):
@@ -30,6 +31,46 @@ def test_line_corpus_keeps_blank_lines_and_order(spark):
     assert [d["line_no"] for d in docs] == [1, 2, 3, 1]
 
 
+def test_lines_get_the_same_ids_however_files_are_split(spark, tmp_path):
+    texts = {"a": "é line\r\n\nlast\n" * 200, "b": "x\ry\n", "c": "", "d": "no end " * 300 + "\n\n"}
+    for name, text in texts.items():
+        (tmp_path / f"{name}.txt").write_bytes(text.encode())
+    want = [line.removesuffix("\r") for text in texts.values() for line in text.split("\n")[: text.count("\n")]]
+    setting = "spark.sql.files.maxPartitionBytes"
+    usual = spark.conf.get(setting)
+    try:
+        for size in ("97b", "1000b", usual):
+            spark.conf.set(setting, size)
+            found = read_line_corpus(spark, f"{tmp_path}/*.txt").orderBy("doc_id").collect()
+            assert [r.doc_id for r in found] == list(range(len(want)))
+            assert [r.text for r in found] == want
+            assert [r.line_no for r in found] == [*range(1, 601), 1, 1, 2]
+    finally:
+        spark.conf.set(setting, usual)
+
+
+def test_malformed_catalog_lines_are_reported(spark, tmp_path):
+    _write(f"{tmp_path}/items.dat", "1::One::A\r\nx::bad::row\n\n2\n3::Three\n99999999999999999999::big::\n")
+    items = read_item_catalog(spark, f"{tmp_path}/items.dat", f"{tmp_path}/bad")
+    assert sorted(items.collect()) == [(1, "One", "A"), (3, "Three", None)]
+    bad = spark.read.parquet(f"{tmp_path}/bad").collect()
+    assert {(r.line, r.reason) for r in bad} == {
+        ("x::bad::row", "bad drug_id"), ("2", "missing name"), ("99999999999999999999::big::", "bad drug_id")
+    }
+    assert all(r.source.endswith("items.dat") for r in bad)
+
+
+def test_topic_report_lists_terms_by_rank(spark, tmp_path):
+    rows = [(t, r, f"w{t}{r}", 1 / r) for t in range(3) for r in range(1, 40)]
+    random.Random(1).shuffle(rows)
+    write_topic_report(spark.createDataFrame(rows, "topic int, rank int, term string, weight double"), f"{tmp_path}/topics")
+    lines = [r.value for r in spark.read.text(f"{tmp_path}/topics").collect()]
+    for topic in range(3):
+        own = [x for x in lines if x.startswith(f"TOPIC_{topic};")]
+        assert own == [f"TOPIC_{topic};w{topic}{r};{1 / r!r}" for r in range(1, 40)]
+    assert len(lines) == len(rows)
+
+
 def test_labeled_corpus_category_from_folder(spark):
     root = tempfile.mkdtemp(prefix="labelled-")
     _write(f"{root}/Heart Failure/1.txt", "a note\nover two lines")
