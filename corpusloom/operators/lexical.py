@@ -172,3 +172,17 @@ def word_distance(words: DataFrame, senses: DataFrame, links: DataFrame, synsets
     return word_pairs(words).join(best, ["a", "b"], "left").select(
         "a", "b", F.coalesce("distance", F.lit(1.0)).cast("double").alias("distance")
     )
+
+
+def broader_words(words: DataFrame, senses: DataFrame, links: DataFrame, synsets: DataFrame) -> DataFrame:
+    """``(word, broader)``: the other words of the synsets one step above each word's own."""
+    step = valid_links(links, synsets).select(F.col("child_id").alias("synset_id"), F.col("parent_id").alias("other_id"), F.lit(1).alias("depth"))
+    above = _word_reach(words, senses, step, None).select("word", "synset_id")
+    names = senses.select("synset_id", F.lower("word").alias("broader"))
+    return above.join(names, "synset_id").filter("broader <> word").select("word", "broader").distinct()
+
+
+def synset_mates(words: DataFrame, senses: DataFrame) -> DataFrame:
+    """``(word, mate)``: every lexical-database word, as written there, that shares a synset with the word."""
+    own = senses_of(words, senses).select("word", "synset_id").distinct()
+    return own.join(senses.select("synset_id", F.col("word").alias("mate")), "synset_id").select("word", "mate").distinct()

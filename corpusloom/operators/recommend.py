@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from corpusloom.config import checkpointed
 from corpusloom.operators.terms import top_k_per_group
 
 # -- catalog -----------------------------------------------------------------
@@ -115,6 +116,34 @@ def genre_match_share(user_genres: DataFrame, classes: DataFrame) -> DataFrame:
     )
 
 
+def similar_drugs(ratings: DataFrame, k: int = 5) -> DataFrame:
+    """``(drug_id, rank, similar_id, similarity, n_common)``: the ``k`` drugs that the same users rate most alike.
+
+    ``ratings`` has one row per user and drug. Each rating counts as its deviation
+    from its user's mean; similarity is the cosine over all users, and only above 0.
+    Each pair of a user's drugs is formed once, and summed up before it is shuffled.
+    """
+    means = ratings.groupBy("user_id").agg(F.avg("rating").alias("mean"))
+    off = F.col("rating") - F.col("mean")
+    off = F.when(F.abs(off) < 1e-9, 0.0).otherwise(off)
+    rated = checkpointed(ratings.join(means, "user_id").select("user_id", "drug_id", off.alias("off")))
+    norms = rated.groupBy("drug_id").agg(F.sqrt(F.sum(F.col("off") ** 2)).alias("norm")).filter("norm > 0")
+    other = rated.select("user_id", F.col("drug_id").alias("similar_id"), F.col("off").alias("other"))
+    pairs = rated.join(other, "user_id").filter("drug_id < similar_id").groupBy("drug_id", "similar_id")
+    pairs = pairs.agg(F.sum(F.col("off") * F.col("other")).alias("dot"), F.count(F.lit(1)).alias("n_common")).filter("dot > 0")
+    pairs = pairs.join(norms, "drug_id").join(norms.select(F.col("drug_id").alias("similar_id"), F.col("norm").alias("other")), "similar_id")
+    similarity = F.least(F.col("dot") / (F.col("norm") * F.col("other")), F.lit(1.0))
+    pairs = pairs.select("drug_id", "similar_id", similarity.alias("similarity"), F.round(similarity, 9).alias("key"), "n_common")
+    both = F.inline(
+        F.array(
+            F.struct("drug_id", "similar_id", "similarity", "key", "n_common"),
+            F.struct(F.col("similar_id").alias("drug_id"), F.col("drug_id").alias("similar_id"), "similarity", "key", "n_common"),
+        )
+    )
+    ranked = top_k_per_group(pairs.filter("key > 0").select(both), ["drug_id"], ["key"], ["similar_id"], k)
+    return ranked.select("drug_id", "rank", "similar_id", "similarity", "n_common")
+
+
 def merge_ratings(*parts: Sequence[DataFrame]) -> DataFrame:
     """Bag union of ``(user_id, drug_id, rating)`` tables; repeated pairs stay."""
     cols = ["user_id", "drug_id", "rating"]

@@ -6,12 +6,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corpusloom.config import CATEGORIES, SPLIT_SEED, TRAIN_SHARE, fresh_dir
+from corpusloom.config import CATEGORIES, SPLIT_SEED, TRAIN_SHARE, checkpointed, fresh_dir
 from corpusloom.functions.lexicon import Lexicon
 from corpusloom.functions.text import clean_text, split_ws_runs
 from corpusloom.operators import ontology as O
 from corpusloom.operators import recommend as R
 from corpusloom.operators.factors import recommend_top_k
+from corpusloom.operators.reasoning import contradictions, inferences
 from corpusloom.operators import text as TX
 from corpusloom.plans import models, ratings
 from corpusloom.sources.corpus import labelled_notes, train_test_split
@@ -87,6 +88,16 @@ def merged_axioms(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def ontology_consistency_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Individuals of the merged ontology that belong to two disjoint classes; none if it is consistent."""
+    return contradictions(checkpointed(merged_axioms(spark, folder)))
+
+
+def ontology_inference(spark: SparkSession, folder: str) -> DataFrame:
+    """Memberships and links that the merged ontology implies without stating them."""
+    return inferences(checkpointed(merged_axioms(spark, folder)))
+
+
 def declared_entities(spark: SparkSession, folder: str) -> DataFrame:
     return O.declared_entities(merged_axioms(spark, folder))
 

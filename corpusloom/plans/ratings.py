@@ -100,6 +100,11 @@ FROM per LEFT JOIN drug_catalog c USING (drug_id)
 """
 
 
+def similar_drugs(spark: SparkSession, folder: str) -> DataFrame:
+    """For each drug the five that the same users rate most alike."""
+    return R.similar_drugs(R.current_ratings(Tables(spark, folder).drug_ratings))
+
+
 def _stand_in_recs(tables, k: int = 5) -> DataFrame:
     return R.best_rated(tables.drug_ratings, k)
 
