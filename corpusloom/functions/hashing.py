@@ -1,93 +1,19 @@
-"""Feature hashing with the standard 32-bit MurmurHash3 (x86 variant).
-
-Spark SQL's ``hash`` differs from standard MurmurHash3 on the trailing bytes
-of strings, while ``pyspark.ml.feature.HashingTF`` uses the standard one. To
-give long-form ``(document, bucket, tf)`` rows that agree with ``HashingTF``,
-buckets are computed by a vectorised NumPy implementation inside an
-Arrow-batched pandas UDF, one token array per row.
-"""
+"""Feature hashing into term counts of fixed width."""
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame
-
-_C1 = np.uint32(0xCC9E2D51)
-_C2 = np.uint32(0x1B873593)
-
-
-def _rotl(x: np.ndarray, r: int) -> np.ndarray:
-    return (x << np.uint32(r)) | (x >> np.uint32(32 - r))
-
-
-def murmur3_32(values: list[bytes], seed: int = 42) -> np.ndarray:
-    """Signed 32-bit MurmurHash3 of each byte string (vectorised by length)."""
-    n = len(values)
-    out = np.empty(n, dtype=np.uint32)
-    if n == 0:
-        return out.view(np.int32)
-    lens = np.fromiter((len(v) for v in values), dtype=np.int64, count=n)
-    flat = np.frombuffer(b"".join(values) + b"\0\0\0\0", dtype=np.uint8)
-    starts = np.concatenate(([0], np.cumsum(lens)[:-1]))
-    nblocks = lens // 4
-    with np.errstate(over="ignore"):
-        for nb in np.unique(nblocks):
-            idx = np.nonzero(nblocks == nb)[0]
-            width = int(nb) * 4 + 4
-            cols = np.arange(width)
-            pos = starts[idx][:, None] + cols[None, :]
-            mask = cols[None, :] < lens[idx][:, None]
-            buf = np.where(mask, flat[np.minimum(pos, flat.size - 1)], 0).astype(np.uint8)
-            h = np.full(idx.size, seed, dtype=np.uint32)
-            if nb:
-                blocks = np.ascontiguousarray(buf[:, : int(nb) * 4]).view("<u4")
-                for b in range(int(nb)):
-                    k = blocks[:, b] * _C1
-                    k = _rotl(k, 15) * _C2
-                    h ^= k
-                    h = _rotl(h, 13) * np.uint32(5) + np.uint32(0xE6546B64)
-            tail = buf[:, int(nb) * 4 : int(nb) * 4 + 3].astype(np.uint32)
-            k1 = tail[:, 0] | (tail[:, 1] << np.uint32(8)) | (tail[:, 2] << np.uint32(16))
-            k1 = _rotl(k1 * _C1, 15) * _C2
-            h ^= k1
-            h ^= lens[idx].astype(np.uint32)
-            h ^= h >> np.uint32(16)
-            h *= np.uint32(0x85EBCA6B)
-            h ^= h >> np.uint32(13)
-            h *= np.uint32(0xC2B2AE35)
-            h ^= h >> np.uint32(16)
-            out[idx] = h
-    return out.view(np.int32)
-
-
-def term_bucket(values: list[str], num_features: int) -> np.ndarray:
-    """Non-negative ``murmur3(utf8(term)) mod num_features`` of each term."""
-    hashed = murmur3_32([v.encode("utf-8") for v in values]).astype(np.int64)
-    return np.mod(hashed, num_features).astype(np.int32)
+from pyspark.sql import functions as F
 
 
 def hashed_counts(docs: DataFrame, key: str, tokens: str, num_features: int) -> DataFrame:
     """``(key, bucket, tf)``: each document's tokens counted by hash bucket.
 
-    Runs as ``mapInPandas`` over Arrow batches of ``(key, tokens)``; each
-    batch is hashed in one vectorised pass and counted with NumPy.
+    A term's bucket is the standard 32-bit MurmurHash3 of its UTF-8 bytes, which
+    Spark SQL's ``hash`` is not, so ``HashingTF`` counts and its vectors are unpacked.
     """
-    key_type = docs.schema[key].dataType.simpleString()
-
-    def _batches(frames):
-        for frame in frames:
-            arrays = frame[tokens]
-            sizes = arrays.map(len).to_numpy()
-            flat = [t for arr in arrays for t in arr]
-            owners = np.repeat(frame[key].to_numpy(), sizes)
-            buckets = term_bucket(flat, num_features)
-            if buckets.size == 0:
-                continue
-            pairs = pd.DataFrame({key: owners, "bucket": buckets})
-            counted = pairs.groupby([key, "bucket"], sort=False).size().reset_index(name="tf")
-            yield counted.astype({"bucket": "int32", "tf": "int64"})
-
-    return docs.select(key, tokens).mapInPandas(
-        _batches, f"{key} {key_type}, bucket int, tf bigint"
-    )
+    hashing = HashingTF(inputCol=tokens, outputCol="__counts", numFeatures=num_features)
+    counts = hashing.transform(docs.select(key, tokens)).select(key, F.unwrap_udt("__counts").alias("__counts"))
+    entries = F.arrays_zip(F.col("__counts.indices").alias("bucket"), F.col("__counts.values").alias("tf"))
+    return counts.select(key, F.inline(entries)).select(key, "bucket", F.col("tf").cast("long"))

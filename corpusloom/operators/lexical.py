@@ -11,9 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from corpusloom.config import checkpointed
 from corpusloom.operators.graph import least_hops
 from corpusloom.operators.terms import top_k_per_group
 
+# Words of each side that one task pairs (in expectation).
+PAIRED_WORDS = 1_000
+
 
 def senses_of(words: DataFrame, senses: DataFrame) -> DataFrame:
     """``(word, pos, synset_id, sense_no)`` for every sense of each query word."""
@@ -120,31 +124,52 @@ def ancestors(
     return own.unionByName(up.join(own.select("word", "synset_id"), ["word", "synset_id"], "left_anti"))
 
 
+def _met(left: DataFrame, right: DataFrame, key: str, sizes: DataFrame) -> DataFrame:
+    """Rows of both sides with equal ``key``, in cells of about ``PAIRED_WORDS`` words a side.
+
+    ``sizes(key, n)`` counts the words of each key. Where many words meet, each
+    side is dealt into pages, and each page of one side meets each of the other."""
+    pages = sizes.select(key, F.ceil(F.col("n") / PAIRED_WORDS).alias("pages"))
+    every = F.explode(F.sequence(F.lit(0).cast("long"), F.col("pages") - 1))
+    left = left.join(pages, key).withColumn("page_a", F.pmod(F.xxhash64("a"), "pages")).withColumn("page_b", every).drop("pages")
+    right = right.join(pages, key).withColumn("page_b", F.pmod(F.xxhash64("b"), "pages")).withColumn("page_a", every).drop("pages")
+    return left.join(right, [key, "page_a", "page_b"])
+
+
 def word_pairs(words: DataFrame) -> DataFrame:
     """``(a, b)``: all unordered pairs ``a < b`` of a word list.
 
     Meant for lexicon lists: the result grows with the square of the list,
     and is dealt over the cluster."""
-    every = words.select("word").distinct()
-    return every.alias("x").join(every.alias("y"), F.col("x.word") < F.col("y.word")).select(
-        F.col("x.word").alias("a"), F.col("y.word").alias("b")
-    )
+    every = words.select(F.col("word").alias("a"), F.lit(0).alias("list")).distinct()
+    sizes = every.groupBy("list").agg(F.count(F.lit(1)).alias("n"))
+    return _met(every, every.withColumnRenamed("a", "b"), "list", sizes).filter("a < b").select("a", "b")
 
 
 def common_parents(
     words: DataFrame, senses: DataFrame, links: DataFrame, synsets: DataFrame, closure: DataFrame | None = None
 ) -> DataFrame:
     """``(a, b, parent, hops_a, hops_b)``: shared ancestors with the least total
-    hops for each pair ``a < b``, all ties kept."""
-    anc = ancestors(words, senses, links, synsets, closure).persist()
-    left = anc.select(F.col("word").alias("a"), "synset_id", F.col("hops").alias("hops_a"))
-    right = anc.select(F.col("word").alias("b"), "synset_id", F.col("hops").alias("hops_b"))
-    shared = left.join(right, "synset_id").filter(F.col("a") < F.col("b"))
-    shared = shared.withColumn("total", F.col("hops_a") + F.col("hops_b"))
-    least = shared.groupBy("a", "b").agg(F.min("total").alias("total"))
-    return shared.join(least, ["a", "b", "total"]).select(
-        "a", "b", F.col("synset_id").alias("parent"), F.col("hops_a").cast("int"), F.col("hops_b").cast("int")
+    hops for each pair ``a < b``, all ties kept.
+
+    Two words that come to a synset through the same narrower one have met there
+    before, so each synset joins only words that come from different sides."""
+    reached = checkpointed(ancestors(words, senses, links, synsets, closure))
+    step = valid_links(links, synsets).withColumnRenamed("parent_id", "synset_id")
+    below = reached.select("word", F.col("synset_id").alias("child_id"), (F.col("hops") + 1).alias("hops"))
+    sides = below.join(step, "child_id").groupBy("word", "synset_id", "hops").agg(F.collect_set("child_id").alias("via"))
+    reached = checkpointed(reached.join(sides, ["word", "synset_id", "hops"], "left"))
+    sizes = reached.groupBy("synset_id").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
+    left, right = (
+        reached.select("synset_id", F.col("word").alias(x), F.col("hops").cast("int").alias(f"hops_{x}"), F.col("via").alias(f"via_{x}"))
+        for x in "ab"
     )
+    apart = ~F.coalesce(F.arrays_overlap("via_a", "via_b"), F.lit(False))
+    met = _met(left, right, "synset_id", sizes).filter((F.col("a") < F.col("b")) & apart)
+    found = F.struct((F.col("hops_a") + F.col("hops_b")).alias("total"), F.col("synset_id").alias("parent"), "hops_a", "hops_b")
+    pairs = met.groupBy("a", "b").agg(F.collect_list(found).alias("met"))
+    least = F.array_min("met")["total"]
+    return pairs.select("a", "b", F.inline(F.filter("met", lambda x: x["total"] == least))).drop("total")
 
 
 def synset_depths(links: DataFrame, synsets: DataFrame, closure: DataFrame | None = None) -> DataFrame:

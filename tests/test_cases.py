@@ -8,6 +8,7 @@ import os
 import random
 import tempfile
 import xml.etree.ElementTree as ET
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -175,6 +176,26 @@ def test_hash_buckets_match_hashing_tf(spark):
     assert mine == ref
 
 
+def test_hash_buckets_follow_the_published_hash(spark):
+    def murmur3(data: bytes, seed: int = 42) -> int:
+        """The 32-bit variant for x86, signed."""
+        word, h = 0xFFFFFFFF, seed
+        for i in range(0, len(data), 4):
+            k = int.from_bytes(data[i : i + 4], "little") * 0xCC9E2D51 & word
+            h ^= (k << 15 | k >> 17) * 0x1B873593 & word
+            if i + 4 <= len(data):
+                h = ((h << 13 | h >> 19) & word) * 5 + 0xE6546B64 & word
+        h ^= len(data)
+        h = (h ^ h >> 16) * 0x85EBCA6B & word
+        h = (h ^ h >> 13) * 0xC2B2AE35 & word
+        h ^= h >> 16
+        return h - (h >> 31 << 32)
+
+    terms = ["", "a", "é", "abc", "abcd", "abcde", "drug", "数字", "drug"]
+    found = hashed_counts(spark.createDataFrame([(1, terms), (2, [])], "id long, tokens array<string>"), "id", "tokens", 97)
+    assert {r.bucket: r.tf for r in found.collect()} == Counter(murmur3(t.encode()) % 97 for t in terms)
+
+
 def _graph(spark):
     # a diamond (1 -> 2, 3 -> 4), a cycle (5 <-> 6) and a missing parent (7 -> 99)
     links = spark.createDataFrame(
@@ -351,3 +372,35 @@ def test_topics_are_linked_to_their_words_with_domain_and_range(spark):
         *(("ObjectPropertyDomain", None, "hasTopic", w) for w in "ab"),
         *(("ObjectPropertyRange", None, "hasTopic", t) for t in ("Topic1", "Topic3")),
     }
+
+
+def test_words_meet_at_their_nearest_parents_in_any_paging(spark, monkeypatch):
+    rng = random.Random(3)
+    links = {(i, rng.randrange(max(0, i - 9), i)) for i in range(1, 60) for _ in range(2)} | {(3, 7)}
+    senses = [(i, f"w{rng.randrange(25)}", "n", rng.randrange(60), 1) for i in range(60)]
+    up = {i: {i: 0} for i in range(60)}
+    for synset, hops in up.items():
+        level = [synset]
+        for depth in range(1, 60):
+            level = [p for c in level for x, p in links if x == c and p not in hops and hops.setdefault(p, depth) == depth]
+    words: dict[str, dict[int, int]] = {}
+    for _, word, _, synset, _ in senses:
+        for parent, depth in up[synset].items():
+            mine = words.setdefault(word, {})
+            mine[parent] = min(depth, mine.get(parent, depth))
+    want = set()
+    for a in words:
+        for b in words:
+            shared = {p: words[a][p] + words[b][p] for p in words[a].keys() & words[b].keys()} if a < b else {}
+            want |= {(a, b, p, words[a][p], words[b][p]) for p, n in shared.items() if n == min(shared.values())}
+    tables = (
+        spark.createDataFrame([(w,) for w in words], "word string"),
+        spark.createDataFrame(senses, "sense_id long, word string, pos string, synset_id long, sense_no int"),
+        spark.createDataFrame([(*x, "hypernym") for x in links], "child_id long, parent_id long, kind string"),
+        spark.createDataFrame([(i, "n", None) for i in range(60)], "synset_id long, pos string, gloss string"),
+    )
+    for size in (4, 1000):
+        monkeypatch.setattr(L, "PAIRED_WORDS", size)
+        found = L.common_parents(*tables).collect()
+        assert {tuple(r) for r in found} == want and len(found) == len(want)
+        assert L.word_pairs(tables[0]).count() == len(words) * (len(words) - 1) // 2
