@@ -32,10 +32,13 @@ def shared_dir(spark: SparkSession, *parts: str) -> str:
 
     Jobs that must persist models, change tables or stream checkpoints put
     them here unless the caller passes an explicit path: in the folder of the
-    session setting ``spark.checkpoint.dir``, or else in the warehouse.
+    session setting ``spark.checkpoint.dir``, or else in the warehouse, which
+    only a session on a single machine may leave at its local default.
     """
     sc = spark.sparkContext
     base = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    if not base and sc.master.partition("[")[0] != "local":
+        raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
     base = base or spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/corpusloom_files"
     return "/".join([base.rstrip("/"), *parts])
 

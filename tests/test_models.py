@@ -4,6 +4,7 @@ import os
 import random
 import shutil
 import tempfile
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -358,3 +359,21 @@ def test_accuracies_equal_those_of_the_confusion_matrices(spark, small):
     assert len({r["n_test"] for r in found.values()}) == 1
     exact = models.naive_bayes_evaluation(spark, small).filter("actual = predicted").groupBy().sum("n").first()[0]
     assert found["naive_bayes"]["n_correct"] == exact
+
+
+def test_cluster_report_agrees_with_its_assignments(spark, small, tmp_path):
+    assigned = {r.note_id: r.cluster for r in M.document_cluster_report(spark, small, out_dir=str(tmp_path)).collect()}
+    notes = {r.note_id: r for r in Tables(spark, small).case_notes.collect()}
+    report = spark.read.json(f"{tmp_path}/report").select("path", "text", "cluster").collect()
+    assert sorted((r.path, r.text, r.cluster) for r in report) == sorted((notes[i].path, notes[i].body, c) for i, c in assigned.items())
+    sizes = {r.cluster: r.n for r in spark.read.parquet(f"{tmp_path}/sizes").collect()}
+    assert sizes == Counter(assigned.values())
+    assert spark.read.parquet(f"{tmp_path}/cost").first().cost > 0
+
+
+def test_topic_report_holds_terms_and_likelihood(spark, small, tmp_path):
+    terms = M.topic_model_report(spark, small, k=2, out_dir=str(tmp_path)).collect()
+    lines = {r.value for r in spark.read.text(f"{tmp_path}/topics").collect()}
+    assert {x.rpartition(";")[0] for x in lines} == {f"TOPIC_{r.topic};{r.term}" for r in terms}
+    # Every token has a probability below one, so its logarithm is negative.
+    assert spark.read.parquet(f"{tmp_path}/log_likelihood").first()[0] < 0
