@@ -8,8 +8,9 @@ around each hit the words of both texts are compared position by position.
 
 from __future__ import annotations
 
+import math
 import sys
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import cache
 
 import numpy as np
@@ -21,8 +22,21 @@ from pyspark.sql import functions as F
 from corpusloom.llm.common import stored, unused
 from corpusloom.sources.tables import read_table
 
-#: Masks of five words each; a 0 is a position that may differ.
-MASKS = ("11111", "1101011", "11001011")
+#: Masks, and the number of words of the longest items that need them; a 0 is a position that may differ.
+#: Together they hit every item in which ``MIN_SHARE`` of the words are in place.
+MASKS = {
+    "11111": math.inf,
+    "1101011": math.inf,
+    "11001011": math.inf,
+    "111011": 15,
+    "1111": 6,
+    "11011": 6,
+    "10111": 6,
+    "11101": 6,
+}
+
+#: Shorter items are phrases that clean texts hold too.
+MIN_WORDS = 5
 
 #: Words compared around a hit, and the share of them that must agree.
 WINDOW_WORDS = 20
@@ -87,12 +101,18 @@ class WordHasher:
         return np.concatenate([*out, self._block(raw[at:])])
 
 
-def seeds_of(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The seeds of all masks over the word hashes, and the positions where they begin."""
-    seeds, starts = [], []
-    for number, mask in enumerate(MASKS, 1):
+def masks_for(length: int) -> list[str]:
+    """The masks that items of ``length`` words need; those under ``MIN_WORDS`` are not searched for."""
+    return [mask for mask, longest in MASKS.items() if MIN_WORDS <= length <= longest]
+
+
+def seeds_of(words: np.ndarray, masks: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The seeds of some masks over the word hashes, and the positions where they begin."""
+    seeds, starts = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
+    numbers = {mask: i for i, mask in enumerate(MASKS, 1)}
+    for mask in masks:
         n = max(0, len(words) - len(mask) + 1)
-        seed = np.full(n, number, np.uint64)
+        seed = np.full(n, numbers[mask], np.uint64)
         for i in (i for i, x in enumerate(mask) if x == "1"):
             seed = (seed ^ words[i : i + n]) * np.uint64(_MIX)
             seed ^= seed >> np.uint64(29)
@@ -105,28 +125,31 @@ def _filter_bits(seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return tuple((seeds >> np.uint64(s) & np.uint64(FILTER_BITS - 1)).astype(np.int64) for s in (0, 32))
 
 
-def _seed_table(texts: DataFrame, wanted: bytes | None = None) -> DataFrame:
-    """``(id, seed, start)`` of every seed of ``texts (id, text)``, or of those the filter ``wanted`` has."""
+def _seed_table(texts: DataFrame, masks: Sequence[str] = (), wanted: bytes | None = None) -> DataFrame:
+    """``(id, seed, start, length)`` of every seed of the items ``texts (id, text)``, or of
+    those seeds of documents, by ``masks``, that the filter ``wanted`` has; ``length`` is in words."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher()
         has = None if wanted is None else np.unpackbits(np.frombuffer(wanted, np.uint8), bitorder="little").view(bool)
         for batch in batches:
-            ids, seeds, starts = [np.empty(0, np.int64)], [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
+            ids, seeds, starts, lengths = ([np.empty(0, np.int64)] for _ in range(4))
             for i, text in zip(batch["id"].to_numpy(zero_copy_only=False), batch["text"], strict=True):
-                seed, start = seeds_of(hasher(text.as_py()))
+                words = hasher(text.as_py())
+                seed, start = seeds_of(words, masks or masks_for(len(words)))
                 if has is not None:
                     a, b = _filter_bits(seed)
                     kept = np.flatnonzero(has[a])
                     kept = kept[has[b[kept]]]
                     seed, start = seed[kept], start[kept]
                 ids.append(np.full(len(seed), i))
-                seeds.append(seed)
+                seeds.append(seed.view(np.int64))
                 starts.append(start)
-            columns = np.concatenate(ids), np.concatenate(seeds).view(np.int64), np.concatenate(starts)
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["id", "seed", "start"])
+                lengths.append(np.full(len(seed), len(words)))
+            columns = [pa.array(np.concatenate(x)) for x in (ids, seeds, starts, lengths)]
+            yield pa.RecordBatch.from_arrays(columns, ["id", "seed", "start", "length"])
 
-    return texts.mapInArrow(rows, "id long, seed long, start long")
+    return texts.mapInArrow(rows, "id long, seed long, start long, length long")
 
 
 def _seed_filter(seeds: DataFrame) -> bytes:
@@ -169,8 +192,8 @@ def find_leaks(
 
     A document holds an item if, in ``WINDOW_WORDS`` successive words of the
     item (all, if it has fewer), at least ``MIN_SHARE`` agree with the
-    document's words at the same distances. Items under five words are phrases
-    that clean texts hold too; they are never reported, nor are null texts,
+    document's words at the same distances. Items under ``MIN_WORDS`` words
+    are never reported, nor are null texts,
     documents without an id, and items without one. Rows that share a document
     or item id are read as separate texts; each pair of ids is reported once,
     at its best place.
@@ -179,7 +202,8 @@ def find_leaks(
     items = benchmark.select(F.col(item_id).alias("id"), F.col(item_text).alias("text"))
     items = items.filter("id is not null and text is not null")
     seeds = stored(_seed_table(items))
-    hits = stored(_seed_table(texts, _seed_filter(seeds)))
+    shortest = seeds.agg(F.min("length")).first()[0] or math.inf
+    hits = stored(_seed_table(texts, masks_for(shortest), _seed_filter(seeds)))
     places = (
         hits.alias("d")
         .join(seeds.alias("b"), "seed")

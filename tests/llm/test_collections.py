@@ -1,6 +1,7 @@
 """Operators that compare texts, vectors, lines and URLs with each other."""
 
 import random
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -131,6 +132,23 @@ def test_benchmark_items_are_found_with_words_replaced(spark):
     assert decontamination.find_leaks(df.limit(0), benchmark).count() == 0
 
 
+def test_items_are_found_whichever_allowed_words_differ(spark):
+    for length in range(5, 21):
+        masks = decontamination.masks_for(length)
+        for changed in combinations(range(length), length // 5):
+            places = ((mask, i) for mask in masks for i in range(length - len(mask) + 1))
+            assert any(all(x == "0" or i + j not in changed for j, x in enumerate(mask)) for mask, i in places), (length, changed)
+    items = [(n, " ".join(f"w{n}x{i}" for i in range(n))) for n in range(3, 12)]
+    docs = []
+    for n, text in items:
+        for changed in combinations(range(n), n // 5):
+            words = ["other" if i in changed else word for i, word in enumerate(text.split())]
+            docs.append((len(docs), n, " ".join(["before", *words, "after"])))
+    df = spark.createDataFrame(docs, "doc_id long, held long, text string")
+    found = decontamination.find_leaks(df, spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(i, n) for i, n, _ in docs if n >= 5}
+
+
 def test_benchmark_items_in_scripts_without_spaces_are_found(spark):
     items = [(1, "水在什么温度下会沸腾？请选择答案。"), (2, "น้ำเดือดที่อุณหภูมิเท่าใด"), (3, "Où l’eau bout-elle — à cent degrés ?")]
     docs = [(1, "前面的文字," + items[0][1].replace("？", " ") + "后面"), (2, "ก่อน" + items[1][1] + "หลัง"), (3, "«Où l'eau bout-elle: à cent degrés»"), (4, "今天天气很好，我们去公园散步。")]
