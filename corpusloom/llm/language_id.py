@@ -7,6 +7,7 @@ of a text, so that single odd words do not break a span.
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -57,6 +58,14 @@ _WORD = r"\p{L}[\p{L}\p{M}]*"
 _CACHED_WORDS, _BLOCK_WORDS = 400_000, 1 << 20
 
 
+#: How far a text's trigrams may be from usual (0) towards never seen in the language
+#: (1), and the standard deviations of a text's mean that count as chance.
+MAX_SURPRISE, CHANCE = 0.5, 4.0
+
+#: What is found out about a text.
+FOUND = "struct<lang: string, score: double, surprise: double, spans: array<struct<lang: string, start: int, end: int>>>"
+
+
 def _script(char: str) -> str:
     code = ord(char)
     return next((name for name, ranges in SCRIPTS.items() if any(a <= code <= b for a, b in ranges)), "other")
@@ -75,6 +84,10 @@ class LanguageModel:
     grams: dict[str, int]
     scores: np.ndarray
     scripts: dict[str, tuple[bool, ...]]
+    #: Mean log-likelihood of a trigram in texts of each language, and its deviation
+    #: as a share of the distance to trigrams that are never seen.
+    usual: np.ndarray
+    spread: np.ndarray
 
 
 def fit(labelled: DataFrame, text: str = "text", lang: str = "lang", sample_docs: int = SAMPLE_DOCS) -> LanguageModel:
@@ -86,7 +99,7 @@ def fit(labelled: DataFrame, text: str = "text", lang: str = "lang", sample_docs
     rows = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).filter("text is not null and lang is not null")
     sizes = dict(rows.groupBy("lang").count().collect())
     if not sizes:
-        return LanguageModel((), {}, np.zeros((0, 0), np.float32), {})
+        return LanguageModel((), {}, np.zeros((0, 0), np.float32), {}, np.zeros(0), np.zeros(0))
     share = F.create_map(*(F.lit(x) for k, n in sizes.items() for x in (k, min(1.0, sample_docs / n))))
     chance = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) / (1 << 20)
 
@@ -114,7 +127,11 @@ def fit(labelled: DataFrame, text: str = "text", lang: str = "lang", sample_docs
     n = np.array([[r.by.get(x, 0) for x in languages] for r in grams] + [[0] * len(languages)], np.float64) + 0.5
     known = sum(letters.values(), np.ones(len(languages)))
     scripts = {k: tuple(bool(x) for x in v >= SCRIPT_SHARE * known) for k, v in letters.items()}
-    return LanguageModel(languages, {r.gram: i for i, r in enumerate(grams)}, np.log(n / n.sum(axis=0)).astype(np.float32), scripts)
+    share = n / n.sum(axis=0)
+    scores = np.log(share)
+    usual = (share * scores).sum(axis=0)
+    spread = np.sqrt((share * (scores - usual) ** 2).sum(axis=0)) / (usual - scores[-1])
+    return LanguageModel(languages, {r.gram: i for i, r in enumerate(grams)}, scores.astype(np.float32), scripts, usual, spread)
 
 
 class _WordScores:
@@ -123,6 +140,7 @@ class _WordScores:
     def __init__(self, model: LanguageModel):
         self.model, self.rows = model, {}
         self.table = np.zeros((0, len(model.languages)), np.float32)
+        self.surprise = self.table
         self.letters = np.zeros(0, np.int64)
         self.barred: dict[str, np.ndarray] = {}
 
@@ -140,11 +158,14 @@ class _WordScores:
             grams = np.array([row_of(w[i : i + 3], -1) for w in padded for i in range(len(w) - 2)])
             starts = np.cumsum([0] + [len(w) - 2 for w in padded[:-1]])
             scores = np.add.reduceat(self.model.scores[grams], starts)
+            letters = np.array([len(w) for w in new])
+            surprise = (letters[:, None] * self.model.usual - scores) / (self.model.usual - self.model.scores[-1])
+            self.surprise = np.concatenate([self.surprise, surprise.astype(np.float32)])
             scores[np.array([self._barred(w[0]) for w in new])] = -np.inf
             scores = np.maximum(scores - scores.max(axis=1, keepdims=True), -WORD_LIMIT)
             self.rows.update(zip(new, range(len(self.rows), len(self.rows) + len(new)), strict=True))
             self.table = np.concatenate([self.table, scores])
-            self.letters = np.concatenate([self.letters, [len(w) for w in new]])
+            self.letters = np.concatenate([self.letters, letters])
 
 
 def label_words(scores: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -190,7 +211,7 @@ def _identify(model: LanguageModel):
         if not cache or len(cache[0].rows) > _CACHED_WORDS:
             cache[:] = [_WordScores(model)]
         seen = cache[0]
-        found = [{"lang": UNKNOWN, "score": 0.0, "spans": []} for _ in range(len(texts))]
+        found = [{"lang": UNKNOWN, "score": 0.0, "surprise": math.inf, "spans": []} for _ in range(len(texts))]
 
         def label(block: list[tuple[int, str, list[str]]]) -> None:
             block.sort(key=lambda x: -len(x[2]))
@@ -199,11 +220,14 @@ def _identify(model: LanguageModel):
             seen.add(every)
             at = np.fromiter(map(seen.rows.__getitem__, every), np.int64, len(every))
             labels, letters, end = label_words(seen.table[at], lengths), seen.letters[at], 0
+            surprises = seen.surprise[at, labels]
             for i, text, words in block:
                 part = slice(end, end := end + len(words))
                 by = np.bincount(labels[part], letters[part], len(model.languages))
                 spans = _spans(word, text, words, labels[part], model.languages)
-                found[i] = {"lang": model.languages[by.argmax()], "score": float(by.max() / by.sum()), "spans": spans}
+                best, total = by.argmax(), by.sum()
+                surprise = float(surprises[part].sum() / total - CHANCE * model.spread[best] / math.sqrt(total))
+                found[i] = {"lang": model.languages[best], "score": float(by[best] / total), "surprise": surprise, "spans": spans}
 
         block, size = [], 0
         for i, x in enumerate(texts):
@@ -216,7 +240,7 @@ def _identify(model: LanguageModel):
         if block:
             label(block)
         span = pa.struct([("lang", pa.string()), ("start", pa.int32()), ("end", pa.int32())])
-        return pa.array(found, pa.struct([("lang", pa.string()), ("score", pa.float64()), ("spans", pa.list_(span))]))
+        return pa.array(found, pa.struct([("lang", pa.string()), ("score", pa.float64()), ("surprise", pa.float64()), ("spans", pa.list_(span))]))
 
     return of
 
@@ -230,15 +254,19 @@ def identify(df: DataFrame, model: LanguageModel, text: str = "text") -> DataFra
     Between languages that cover equally much, the alphabetical first wins.
     """
     found = unused(df, "found")
-    kind = "struct<lang: string, score: double, spans: array<struct<lang: string, start: int, end: int>>>"
-    out = df.withColumn(found, F.arrow_udf(_identify(model), kind)(F.col(text)))
+    out = df.withColumn(found, F.arrow_udf(_identify(model), FOUND)(F.col(text)))
     return out.withColumns({"lang_pred": F.col(f"{found}.lang"), "score": F.col(f"{found}.score"), "spans": F.col(f"{found}.spans")}).drop(found)
 
 
 def drop_unidentified(docs: DataFrame, model: LanguageModel, text: str = "text", min_share: float = MIN_SHARE) -> DataFrame:
-    """The documents of which one language covers at least ``min_share`` of the letters."""
-    verdict = F.arrow_udf(_identify(model), "struct<lang: string, score: double, spans: array<struct<lang: string, start: int, end: int>>>")
-    return docs.filter(verdict(F.col(text))["score"] >= min_share)
+    """The documents that one language covers for at least ``min_share`` of the letters, and that read like it.
+
+    Some language covers any text best. One in an unknown language or script, or
+    of random letters, is told by trigrams that are far less likely than usual in
+    the languages of its words, beyond what chance explains in a text of its length.
+    """
+    out = docs.withColumn(found := unused(docs, "found"), F.arrow_udf(_identify(model), FOUND)(F.col(text)))
+    return out.filter((F.col(f"{found}.score") >= min_share) & (F.col(f"{found}.surprise") <= MAX_SURPRISE)).drop(found)
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
