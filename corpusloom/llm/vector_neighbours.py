@@ -2,8 +2,10 @@
 
 The distinct vectors are dealt into shards and each shard builds its own
 graph. Every vector is searched in every shard; many searches walk a graph at
-once as array operations. A search whose beam is full of links compares all
-vectors of the shard instead, and so does a task whose graph fails an audit.
+once as array operations. Each task audits its graph with searches whose
+answer is known and widens the beam until nearly all of them succeed. A search
+whose beam is full of links may have more, so it is compared with the whole
+shard.
 """
 
 from __future__ import annotations
@@ -25,14 +27,20 @@ MIN_COSINE = 0.9
 #: Vectors of a shard at most (in expectation), and shards at least.
 SHARD_VECTORS, MIN_SHARDS = 100_000, 3
 
-#: Neighbours of a node on the lowest level (half as many above), and the width of a beam.
+#: Neighbours of a node on the lowest level (half as many above), and the width of a beam while building.
 NEIGHBOURS, BEAM = 24, 48
 
-#: Searches with links that an audit needs, and the share of their links that the graph must find.
-AUDITED, MIN_RECALL = 64, 0.98
+#: Searches of an audit, and the share of them that must succeed. Both ends of a link search for each other, so fewer links are lost.
+AUDITED, MIN_RECALL = 1024, 0.97
 
-#: Searches that are compared exactly at once, and cosines held at once.
-_TOGETHER, _COSINES = 512, 1 << 24
+#: Width of the first beam audited, and of the last: comparing a whole shard takes less time than wider ones.
+NARROWEST, WIDEST = 16, 256
+
+#: Searches that walk a graph at once, and cosines held at once.
+_TOGETHER, _COSINES = 512, 1 << 22
+
+#: Cosines in single precision that are this close to the limit are computed again in double precision.
+_DOUBT = 1e-5
 _EXPANDED = 3
 
 
@@ -138,62 +146,44 @@ class SmallWorldGraph:
             active = active[open_[active].any(axis=1)]
         return ids, close
 
-    def links_of(self, queries: np.ndarray, min_cosine: float) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs ``(query, node)`` with at least this cosine, as far as the search finds them."""
-        pairs = []
-        for part in np.array_split(np.arange(len(queries)), 1 + len(queries) // _TOGETHER):
-            ids, close = self.search(queries[part].astype(np.float32), min(BEAM, len(self.vectors)))
-            near = close >= min_cosine - 1e-5
-            full = near.all(axis=1)
-            row, column = np.nonzero(near & ~full[:, None])
-            pairs.append((part[row], ids[row, column]))
-            row, node = self.exact_links_of(queries[part[full]], min_cosine)
-            pairs.append((part[full][row], node))
-        return tuple(np.concatenate(x) for x in zip(*pairs, strict=True))
-
-    def exact_links_of(self, queries: np.ndarray, min_cosine: float) -> tuple[np.ndarray, np.ndarray]:
-        """All pairs ``(query, node)`` with at least this cosine, by comparing every query with every node."""
-        pairs = []
-        for part in np.array_split(np.arange(len(queries)), 1 + len(queries) * len(self.vectors) // _COSINES):
-            row, node = np.nonzero(queries[part].astype(np.float32) @ self.vectors.T >= min_cosine - 1e-5)
-            pairs.append((part[row], node))
-        return tuple(np.concatenate(x) for x in zip(*pairs, strict=True))
-
-
-def _recall(found: np.ndarray, true: np.ndarray) -> float:
-    """The mean share of links found, over searches or over groups of linked vectors, whichever is lower.
-
-    A group has about as many searches as each of them has links, so a search
-    counts for the inverse of its links there, and large groups do not hide
-    what is missed in small ones.
-    """
-    share = np.minimum(found / true, 1)
-    return min(share.mean(), np.average(share, weights=1 / true))
-
-
-def _audited_links(graph: SmallWorldGraph, asked: np.ndarray, own: np.ndarray, ids: np.ndarray, min_cosine: float) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs ``(query, node)`` with at least this cosine; ``own`` and ``ids`` are the ids of queries and nodes.
-
-    Random queries are compared exactly until enough of them have links to
-    others. The graph serves the remaining ones if it finds those links too.
-    """
-    order = np.random.default_rng(1).permutation(len(asked))
-    pairs, true, done = [], np.zeros(len(asked), np.int64), 0
-    while done < len(order) and np.count_nonzero(true) < AUDITED:
-        part = order[done : done + _TOGETHER]
-        row, node = graph.exact_links_of(asked[part], min_cosine)
-        pairs.append((part[row], node))
-        true += np.bincount(part[row[own[part[row]] != ids[node]]], minlength=len(asked))
-        done += len(part)
-    if len(rest := order[done:]):
-        sample = np.flatnonzero(true)
-        row, node = graph.links_of(asked[sample], min_cosine)
-        found = np.bincount(row[own[sample[row]] != ids[node]], minlength=len(sample))
-        # Wider beams for every search would take longer than to compare exactly.
-        passed = _recall(found, true[sample]) >= MIN_RECALL
-        row, node = graph.links_of(asked[rest], min_cosine) if passed else graph.exact_links_of(asked[rest], min_cosine)
-        pairs.append((rest[row], node))
-    return tuple(np.concatenate(x) for x in zip(*pairs, strict=True))
+    def audited_beam(self, min_cosine: float) -> int:
+        """The narrowest beam that finds links reliably; 0 if none does.
+
+        Each audit search starts from a random node and turns towards another
+        one until its cosine to the first is ``min_cosine``, so it has at least
+        that link, however rare links are. It succeeds if it finds the node, or
+        as many links as the beam holds.
+        """
+        random = np.random.default_rng(1)
+        aim = random.integers(len(self.vectors), size=AUDITED)
+        target = self.vectors[aim].astype(np.float64)
+        away = self.vectors[random.permutation(aim)] + random.normal(scale=1e-3, size=target.shape)
+        away -= np.einsum("nd,nd->n", away, target)[:, None] * target
+        away /= np.maximum(np.linalg.norm(away, axis=1, keepdims=True), 1e-12)
+        asked = (min_cosine * target + math.sqrt(1 - min_cosine**2) * away).astype(np.float32)
+        beam = NARROWEST
+        while beam <= WIDEST:
+            ids, close = self.search(asked, beam)
+            if np.mean((ids == aim[:, None]).any(axis=1) | (close >= min_cosine - _DOUBT).all(axis=1)) >= MIN_RECALL:
+                return beam
+            beam *= 2
+        return 0
+
+    def links_of(self, queries: np.ndarray, min_cosine: float, beam: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Blocks of ``(query, node, cosine)`` that may reach ``min_cosine``, as far as searches with this beam find them."""
+        full = [np.arange(len(queries) if not beam else 0)]
+        for start in range(0, len(queries) if beam else 0, _TOGETHER):
+            ids, close = self.search(queries[start : start + _TOGETHER], beam)
+            near = close >= min_cosine - _DOUBT
+            more = near.all(axis=1)
+            full.append(start + np.flatnonzero(more))
+            row, column = np.nonzero(near & ~more[:, None])
+            yield start + row, ids[row, column], close[row, column]
+        full = np.concatenate(full)
+        for part in np.array_split(full, 1 + len(full) * len(self.vectors) // _COSINES):
+            close = queries[part] @ self.vectors.T
+            row, node = np.nonzero(close >= min_cosine - _DOUBT)
+            yield part[row], node, close[row, node]
 
 
 def _vectors(table: pa.Table) -> np.ndarray:
@@ -225,19 +215,22 @@ def _search(min_cosine: float):
 
         ids, members = shard["id"].to_numpy(), shard["members"].to_numpy()
         own = queries["id"].to_numpy()
-        query, node = _audited_links(graph, asked, own, ids, min_cosine)
-        real = own[query] != ids[node]
-        for part in np.array_split(np.arange(len(query)), 1 + len(query) // 100_000):
-            real[part] &= np.einsum("nd,nd->n", asked[query[part]], nodes[node[part]]) >= min_cosine
-        query, node = query[real], node[real]
-        count = np.bincount(query, members[node], len(own)).astype(np.int64)
-        every = np.unique(np.concatenate([own[query], ids[node]]))
-        local = LocalComponents(len(every))
-        local.link(np.searchsorted(every, own[query]), np.searchsorted(every, ids[node]))
+        every = np.unique(np.concatenate([own, ids]))
+        at_query, at_node = np.searchsorted(every, own), np.searchsorted(every, ids)
+        local, count = LocalComponents(len(every)), np.zeros(len(own), np.int64)
+        for query, node, close in graph.links_of(asked.astype(np.float32), min_cosine, graph.audited_beam(min_cosine)):
+            real = own[query] != ids[node]
+            doubtful = np.flatnonzero(real & (close < min_cosine + _DOUBT))
+            for part in np.array_split(doubtful, 1 + len(doubtful) // 100_000):
+                real[part] = np.einsum("nd,nd->n", asked[query[part]], nodes[node[part]]) >= min_cosine
+            query, node = query[real], node[real]
+            count += np.bincount(query, members[node], len(own)).astype(np.int64)
+            local.link(at_query[query], at_node[node])
         counted = np.zeros(len(every), np.int64)
-        has = count > 0
-        counted[np.searchsorted(every, own[has])] = count[has]
-        return pa.Table.from_arrays([pa.array(every), pa.array(counted), pa.array(every[local.root])], schema=kinds)
+        counted[at_query] = count
+        linked = (counted > 0) | (local.root != np.arange(len(every)))
+        linked[local.root[linked]] = True
+        return pa.Table.from_arrays([pa.array(x[linked]) for x in (every, counted, every[local.root])], schema=kinds)
 
     return links
 

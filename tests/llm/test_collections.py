@@ -177,6 +177,20 @@ def test_vector_links_against_all_cosines(spark):
     assert all(found[i].n_links == 0 and found[i].kept for i in [*range(2000, 2006), None])
 
 
+def test_graph_searches_find_rare_links():
+    rng = np.random.default_rng(10)
+    base = rng.normal(size=(4000, 24))
+    nodes = vector_neighbours._unit(base)
+    asked = vector_neighbours._unit(np.concatenate([base[:100] + rng.normal(size=(100, 24)) * 0.2, rng.normal(size=(900, 24))]))
+    graph = vector_neighbours.SmallWorldGraph(nodes)
+    beam = graph.audited_beam(0.9)
+    assert vector_neighbours.NARROWEST <= beam <= vector_neighbours.WIDEST
+    ids, close = graph.search(asked.astype(np.float32), beam)
+    found = {(i, node) for i, row in enumerate(ids) for node in row[close[i] >= 0.9]}
+    true = set(zip(*np.nonzero(asked @ nodes.T >= 0.9), strict=True))
+    assert len(true) >= 90 and found <= true and len(found) >= 0.97 * len(true)
+
+
 def test_pairs_that_the_graph_cannot_reach_are_still_linked():
     rng = np.random.default_rng(9)
     large = rng.normal(size=16) + rng.normal(size=(200, 16)) * 0.05
