@@ -21,14 +21,15 @@ from pyspark.sql import functions as F
 from corpusloom.llm.common import stored, unused
 from corpusloom.sources.tables import read_table
 
-#: Labelled documents of each class that the model is fitted on (in expectation), and terms it keeps.
-SAMPLE_DOCS, LEXICON_TERMS = 6000, 5000
+#: Labelled documents of each class that the model is fitted on (in expectation); they bound its lexicon.
+SAMPLE_DOCS = 6000
 
 #: A term is in the lexicon if it has this many contexts in toxic texts and
 #: this log-odds against clean ones.
 MIN_CONTEXTS, MIN_LOG_ODDS = 4, 3.0
 
-#: A term tolerates one edit for each so many letters, up to the limit.
+#: A term tolerates one edit for each so many letters, up to the limit. Allowing
+#: one for four letters too finds fewer toxic texts and flags more clean ones.
 LETTERS_PER_EDIT, MAX_EDITS = 5, 2
 
 #: Letters before and after a hit that are searched for quotation marks and for other hits.
@@ -201,7 +202,7 @@ def fit(labelled: DataFrame, text: str = "text", label: str = "toxic", sample_do
     total = counts.agg(F.coalesce(F.sum("bad"), F.lit(0)), F.coalesce(F.sum("good"), F.lit(0))).first()
     odds = F.ln((F.col("bad") + 0.5) / (total[0] + 1)) - F.ln((F.col("good") + 0.5) / (total[1] + 1))
     terms = counts.filter((F.col("bad") >= MIN_CONTEXTS) & (odds >= MIN_LOG_ODDS)).select("word", odds.alias("odds"))
-    weights = dict(terms.orderBy(F.desc("odds"), "word").limit(LEXICON_TERMS).collect())
+    weights = dict(terms.collect())
 
     def resembling(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         automaton = LexiconAutomaton(sorted(weights))
