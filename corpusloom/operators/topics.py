@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import LDA, DistributedLDAModel
+from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import CountVectorizer
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corpusloom.operators.terms import top_k_per_group
+from corpusloom.operators.em_topics import EmTopics, fit_em
+from corpusloom.operators.terms import dense_index, top_k_per_group
 
 ALGORITHMS = ("em", "online")
 
@@ -39,10 +40,11 @@ def fit_lda(
     algorithm name is an error."""
     if algorithm not in ALGORITHMS:
         raise ValueError(f"unknown LDA algorithm {algorithm!r}; use 'em' or 'online'")
+    if algorithm == "em":
+        return fit_em(vectors, k, max_iter, seed, features)
     lda = LDA(k=k, maxIter=max_iter, seed=seed, optimizer=algorithm, featuresCol=features, checkpointInterval=10)
-    if algorithm == "online":
-        n_docs = vectors.count()
-        lda = lda.setSubsamplingRate(min(1.0, 0.05 + 1.0 / max(1, n_docs))).setOptimizeDocConcentration(False)
+    n_docs = vectors.count()
+    lda = lda.setSubsamplingRate(min(1.0, 0.05 + 1.0 / max(1, n_docs))).setOptimizeDocConcentration(False)
     return lda.fit(vectors.select(features))
 
 
@@ -50,26 +52,27 @@ def topic_terms(model, vocab: DataFrame, top: int | None = None) -> DataFrame:
     """``(topic, rank, term, weight)``: every vocabulary term of every topic
     (or its ``top`` heaviest), weights normalised to sum to 1 over the
     listed terms, rank 1 = heaviest (ties by term)."""
-    n_terms = top if top is not None else vocab.count()
-    described = model.describeTopics(maxTermsPerTopic=max(1, n_terms))
-    flat = described.select(
-        F.col("topic").cast("int"),
-        F.posexplode(F.arrays_zip("termIndices", "termWeights")).alias("pos", "tw"),
-    ).select("topic", F.col("tw.termIndices").alias("term_index"), F.col("tw.termWeights").alias("w"))
-    named = flat.join(vocab, "term_index")
-    total = F.sum("w").over(Window.partitionBy("topic"))
-    weighted = named.withColumn("weight", F.col("w") / total)
-    ranked = weighted.withColumn(
-        "rank",
-        F.row_number().over(Window.partitionBy("topic").orderBy(F.col("weight").desc(), F.col("term"))).cast("int"),
-    )
-    return ranked.select("topic", "rank", "term", "weight")
+    if isinstance(model, EmTopics):
+        places = model.counts.select("term_index", F.posexplode("topics").alias("topic", "w"))
+    else:
+        described = model.describeTopics(maxTermsPerTopic=max(1, top if top is not None else vocab.count()))
+        places = described.select(F.col("topic").cast("int"), F.inline(F.arrays_zip("termIndices", "termWeights")))
+        places = places.toDF("topic", "term_index", "w")
+    named = places.join(vocab, "term_index").select("topic", "term", "w")
+    if top is not None:
+        ranked = top_k_per_group(named, ["topic"], ["w"], ["term"], top)
+    else:
+        # Every topic lists the same terms, so the place in the whole order tells the place in the topic.
+        ranked = dense_index(named, [F.col("topic"), F.col("w").desc(), F.col("term")], "place")
+        ranked = ranked.withColumn("rank", (F.col("place") % vocab.count() + 1).cast("int"))
+    total = F.broadcast(ranked.groupBy("topic").agg(F.sum("w").alias("total")))
+    return ranked.join(total, "topic").select("topic", "rank", "term", (F.col("w") / F.col("total")).alias("weight"))
 
 
 def average_log_likelihood(model, n_docs: int) -> float | None:
     """Training log likelihood per document (EM models only)."""
-    if isinstance(model, DistributedLDAModel):
-        return float(model.trainingLogLikelihood()) / max(1, n_docs)
+    if isinstance(model, EmTopics):
+        return model.log_likelihood / max(1, n_docs)
     return None
 
 

@@ -1,5 +1,6 @@
 """Properties of the model-based and streaming jobs, whose values depend on a fit."""
 
+import math
 import os
 import random
 import shutil
@@ -186,6 +187,26 @@ def test_lda_recovers_planted_topics(spark):
         TP.fit_lda(vec, k=3, algorithm="gibbs")
 
 
+def test_em_topics_are_a_table_of_all_tokens(spark):
+    from corpusloom.operators import topics as TP
+
+    docs, _ = _planted_docs(spark)
+    docs = docs.union(spark.createDataFrame([(60, [])], docs.schema)).coalesce(2)
+    cv, vec = TP.count_vectorize(docs)
+    vocabulary = TP.vocabulary_table(spark, cv)
+    model = TP.fit_lda(vec, k=3, algorithm="em", max_iter=5)
+    counted = {r["term_index"]: sum(r["topics"]) for r in model.counts.collect()}
+    assert counted == pytest.approx({i: 60.0 for i in range(12)}, abs=1e-3)
+    terms = TP.topic_terms(model, vocabulary).collect()
+    for topic in range(3):
+        own = sorted((r for r in terms if r["topic"] == topic), key=lambda r: (-r["weight"], r["term"]))
+        assert [r["rank"] for r in own] == list(range(1, 13))
+        assert sum(r["weight"] for r in own) == pytest.approx(1.0, abs=1e-6)
+    # With one topic, every token has the chance 1/12.
+    one = TP.fit_lda(vec, k=1, algorithm="em", max_iter=1)
+    assert one.log_likelihood == pytest.approx(-720 * math.log(12), rel=1e-6)
+
+
 def test_kmeans_separates_planted_groups(spark):
     from corpusloom.operators import cluster as KM
     from corpusloom.operators import topics as TP
