@@ -237,6 +237,16 @@ def test_neighbours_agree_with_find_synonyms(spark, small):
         assert [c for _, c in got] == pytest.approx([c for _, c in ref], abs=1e-5)
 
 
+def test_neighbour_search_keeps_no_copy_of_the_vectors(spark):
+    from corpusloom.operators import embed as E
+
+    rng = random.Random(5)
+    df = spark.createDataFrame([(f"w{i}", [rng.gauss(0, 1) for _ in range(4)]) for i in range(50)], "word string, vector array<double>")
+    before = set(spark.sparkContext._jsc.getPersistentRDDs())
+    assert E.nearest_neighbours(df, df.select("word").limit(5), 2).count() == 10
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= before
+
+
 def test_keyword_classifier_reports_consistently(spark, small):
     cells = M.keyword_embedding_classifier_evaluation(spark, small).collect()
     assert cells, "no test keywords"
