@@ -70,7 +70,7 @@ def test_facts_are_merged_by_base_form(spark, folder):
     assert len(found) == len(want) and {tuple(r) for r in found} == want
 
 
-def test_similar_drugs_equal_a_direct_comparison(spark):
+def test_similar_drugs_equal_a_direct_comparison(spark, monkeypatch):
     rng = random.Random(9)
     rows = [(u, d, rng.randrange(2, 11) / 2) for u in range(30) for d in range(12) if rng.random() < 0.5] + [(99, 50, 4.0), (98, 0, 3.0), (98, 51, 3.0)]
     off, users = defaultdict(dict), defaultdict(list)
@@ -92,6 +92,11 @@ def test_similar_drugs_equal_a_direct_comparison(spark):
     df = spark.createDataFrame(rows, "user_id long, drug_id long, rating double")
     got = [(r.drug_id, r.rank, r.similar_id, round(r.similarity, 9), r.n_common) for r in recommend.similar_drugs(df).collect()]
     assert sorted(got) == sorted(want)
+    # Some drugs, or all, have too many raters for one task.
+    for pairs in (sorted(sum(len(users[u]) for u in v) for v in off.values())[len(off) // 2], 1):
+        monkeypatch.setattr(recommend, "BLOCK_PAIRS", pairs)
+        got = [(r.drug_id, r.rank, r.similar_id, round(r.similarity, 9), r.n_common) for r in recommend.similar_drugs(df).collect()]
+        assert sorted(got) == sorted(want)
 
 
 def test_bulletins_get_the_most_likely_category_and_its_drugs(spark, folder):
