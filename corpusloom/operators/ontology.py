@@ -107,27 +107,31 @@ def recommendation_graph(recs: DataFrame, catalog: DataFrame, genres: DataFrame)
 
     ``recs(user_id, drug_id)``; drugs missing from the catalog are skipped.
     """
-    drugs = catalog.select("drug_id", entity_name(F.col("name")).alias("e"))
-    base = recs.select("user_id", "drug_id").distinct().join(drugs, "drug_id")
-    u = F.concat(F.lit("User_"), F.col("user_id").cast("string"))
-    e = F.col("e")
-    i = F.col("drug_id").cast("string")
+    by_drug = genres.groupBy("drug_id").agg(F.collect_set("genre").alias("genres"))
+    drugs = catalog.select("drug_id", entity_name(F.col("name")).alias("e")).join(by_drug, "drug_id", "left")
+    e, i, g = F.col("e"), F.col("drug_id").cast("string"), F.col("genre")
+    recommended = drugs.join(recs.select("drug_id").distinct(), "drug_id", "left_semi")
     per_drug = expand(
-        base,
-        axiom("ClassAssertion", u, None, "User"),
+        recommended,
         axiom("ClassAssertion", e, None, "Drug"),
         axiom("ClassAssertion", i, None, "DrugID"),
-        axiom("ObjectPropertyAssertion", u, "hasRecommendedDrug", e),
         axiom("ObjectPropertyAssertion", e, "hasID", i),
     )
-    g = F.col("genre")
     per_genre = expand(
-        base.join(genres.select("drug_id", "genre"), "drug_id"),
+        recommended.select("e", F.explode("genres").alias("genre")),
         axiom("ClassAssertion", g, None, "Genre"),
         axiom("ObjectPropertyAssertion", e, "hasGenre", g),
-        axiom("ObjectPropertyAssertion", u, "hasRecommendedGenre", g),
     )
-    return per_drug.unionByName(per_genre).distinct()
+    # A set for each user makes their axioms distinct, and no other user or drug has the same.
+    mine = recs.select("user_id", "drug_id").join(drugs, "drug_id").groupBy("user_id")
+    mine = mine.agg(F.collect_set(F.struct("e")).alias("drugs"), F.array_distinct(F.flatten(F.collect_set("genres"))).alias("genres"))
+    u = F.concat(F.lit("User_"), F.col("user_id").cast("string"))
+    links = F.concat(
+        F.array(axiom("ClassAssertion", u, None, "User")),
+        F.transform("drugs", lambda d: axiom("ObjectPropertyAssertion", u, "hasRecommendedDrug", d["e"])),
+        F.transform("genres", lambda genre: axiom("ObjectPropertyAssertion", u, "hasRecommendedGenre", genre)),
+    )
+    return mine.select(F.inline(links)).unionByName(per_drug).unionByName(per_genre)
 
 
 def topic_words(topics: DataFrame) -> DataFrame:

@@ -99,6 +99,23 @@ def test_similar_drugs_equal_a_direct_comparison(spark, monkeypatch):
         assert sorted(got) == sorted(want)
 
 
+def test_recommendation_graph_states_each_axiom_once_without_comparing_those_of_all_users(spark):
+    recs = spark.createDataFrame([(1, 10), (1, 11), (1, 12), (1, 99), (2, 10)], "user_id long, drug_id long")
+    catalog = spark.createDataFrame([(10, "A b"), (11, "A: b"), (12, "C"), (13, "D")], "drug_id long, name string")
+    genres = spark.createDataFrame([(10, "x"), (10, "y"), (11, "x"), (13, "z")], "drug_id long, genre string")
+    graph = ontology.recommendation_graph(recs, catalog, genres)
+    drugs, want = {10: "A_b", 11: "A_b", 12: "C"}, set()
+    for user, drug in [(1, 10), (1, 11), (1, 12), (2, 10)]:
+        u, e, i = f"User_{user}", drugs[drug], str(drug)
+        want |= {(u, None, "User"), (e, None, "Drug"), (i, None, "DrugID"), (u, "hasRecommendedDrug", e), (e, "hasID", i)}
+        for g in {10: "xy", 11: "x"}.get(drug, ""):
+            want |= {(g, None, "Genre"), (e, "hasGenre", g), (u, "hasRecommendedGenre", g)}
+    got = [(r.subject, r.property, r.object) for r in graph.collect()]
+    assert len(got) == len(want) and set(got) == want
+    users = graph.filter("property = 'hasRecommendedDrug'")._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate [user_id" in users and "Aggregate [kind" not in users.split("Aggregate [user_id")[0]
+
+
 def test_bulletins_get_the_most_likely_category_and_its_drugs(spark, folder):
     notes = text.labelled_tokens(spark, folder).select("label", "tokens").collect()
     lines = Tables(spark, folder).note_lines.select("line_id", "source").collect()
