@@ -164,6 +164,21 @@ def test_lexicon_join_path_equals_map_path(spark, small):
     assert sorted(by_map.collect()) == sorted(by_join.collect())
 
 
+def test_long_lexicon_lists_are_looked_up_without_regrouping(spark, small):
+    terms = spark.read.parquet(os.path.join(small, "lexicon_terms.parquet"))
+    notes = spark.read.parquet(os.path.join(small, "case_notes.parquet")).select("note_id", "body")
+    notes = notes.union(spark.createDataFrame([(-1, ""), (-2, None)], "note_id long, body string"))
+    in_row, by_task, by_join = (
+        TX.prepare_corpus(notes, lexicon, "body", "note_id")
+        for lexicon in (Lexicon(terms), Lexicon(terms, map_limit=0), Lexicon(terms, map_limit=0, task_limit=0))
+    )
+    plan = by_task._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and "Join" not in plan
+    expected = {r["note_id"]: r["tokens"] for r in in_row.collect()}
+    assert {r["note_id"]: r["tokens"] for r in by_task.collect()} == expected
+    assert {r["note_id"]: r["tokens"] or None for r in by_join.collect()} == {k: v or None for k, v in expected.items()}
+
+
 def test_hash_buckets_match_hashing_tf(spark):
     docs = spark.createDataFrame(
         [(1, ["drug", "blood", "é", "a", "abcd", "abcde", "drug"]), (2, [])], "doc_id long, tokens array<string>"
