@@ -21,7 +21,8 @@ def keyword_enrichment_report(spark: SparkSession, folder: str) -> DataFrame:
     """Each category's ten keywords with what the lexical database and the concept
     graph know of them: ``(category, rank, term, pos, glosses, synonyms, broader, related)``."""
     t = Tables(spark, folder)
-    keywords = TM.top_terms_by_class(TM.class_tfidf(labelled_tokens(spark, folder), "note_id", "tokens", "category"), 10)
+    notes = checkpointed(labelled_tokens(spark, folder).select("note_id", "category", "tokens"))
+    keywords = TM.top_terms_by_class(TM.class_tfidf(notes, "note_id", "tokens", "category"), 10)
     keywords = checkpointed(keywords.select("category", "rank", "term"))
     words = keywords.select(F.col("term").alias("word")).distinct()
     pos = L.best_pos(words, t.word_senses).select("word", "pos")

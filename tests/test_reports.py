@@ -222,3 +222,15 @@ def test_topic_links_name_each_category_by_its_place(spark, folder):
             want |= {("ObjectPropertyAssertion", word, "hasTopic", name), ("ObjectPropertyDomain", None, "hasTopic", word), ("ObjectPropertyRange", None, "hasTopic", name)}
     found = ontologies.topic_link_axioms(spark, folder).collect()
     assert {tuple(r)[:4] for r in found} == want and len(found) == len(want)
+
+
+def test_keyword_enrichment_prepares_the_notes_once(spark, small, monkeypatch):
+    weigh, plans = reports.TM.class_tfidf, []
+
+    def weighed(notes, *columns):
+        plans.append(notes._jdf.queryExecution().optimizedPlan().toString())
+        return weigh(notes, *columns)
+
+    monkeypatch.setattr(reports.TM, "class_tfidf", weighed)
+    reports.keyword_enrichment_report(spark, small)
+    assert len(plans) == 1 and "regexp" not in plans[0]
