count_vectors: prepare the notes once

Symptom: count_vectors spent most of its CPU time on cleaning, splitting and lemmatising notes.
Evidence: The vocabulary and the counts each prepared all notes: 17 and 15 CPU seconds on ten times the sf0.1 tables.
Fix: The prepared tokens are kept in shared storage, and the vocabulary and the counts read them there.
Effect: at 1 GB of input CPU 501 -> 406 s, shuffle 0.31 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.16 GB, longest task 21 -> 15 s, peak JVM execution memory of a task 36 -> 36 MB; at 6 GB of input CPU 1979 -> 1303 s, shuffle 1.75 -> 1.75 GB, spill 0.00 -> 0.00 GB, read 1.95 -> 0.98 GB, longest task 51 -> 31 s, peak JVM execution memory of a task 36 -> 36 MB; with hot keys, at 1 GB of input CPU 448 -> 431 s, shuffle 0.31 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.16 GB, longest task 19 -> 18 s, peak JVM execution memory of a task 36 -> 36 MB.

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corpusloom.config import CATEGORIES, fresh_dir
+from corpusloom.config import CATEGORIES, checkpointed, fresh_dir
 from corpusloom.functions import text as T
 from corpusloom.functions.hashing import hashed_counts
 from corpusloom.functions.lexicon import Lexicon
@@ -300,7 +300,7 @@ SELECT term, (row_number() OVER (ORDER BY tf DESC, term) - 1)::INTEGER AS term_i
 
 
 def count_vectors(spark: SparkSession, folder: str) -> DataFrame:
-    docs = prepared(spark, folder, "case_notes")
+    docs = checkpointed(prepared(spark, folder, "case_notes"))
     vocab = TM.build_vocabulary(docs, "tokens")
     return TM.count_vectors(docs, "doc_id", vocab).withColumnRenamed("doc_id", "note_id")
 

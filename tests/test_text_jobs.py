@@ -31,3 +31,14 @@ CASES = [
 def test_job_matches_sql(spark, request, job, sql, which):
     folder = request.getfixturevalue(which)
     assert_matches_sql(job(spark, folder), folder, sql)
+
+
+def test_count_vectors_prepare_the_notes_once(spark, tmp_path):
+    notes = [(1, "x/Asthma/a", "Fever the fever"), (1, "x/Asthma/b", "cough"), (2, "x/Asthma/c", None), (3, "x/Asthma/d", " ")]
+    spark.createDataFrame(notes, "note_id long, path string, body string").write.parquet(f"{tmp_path}/case_notes.parquet")
+    terms = [(1, "stopword", "the", None, None)]
+    schema = "entry_id long, list string, term string, value string, score double"
+    spark.createDataFrame(terms, schema).write.parquet(f"{tmp_path}/lexicon_terms.parquet")
+    counts = J.count_vectors(spark, str(tmp_path))
+    assert sorted(map(tuple, counts.collect())) == [(1, 0, 2), (1, 1, 1)]
+    assert "regexp" not in counts._jdf.queryExecution().optimizedPlan().toString()
